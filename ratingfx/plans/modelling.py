@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ratingfx.operators import effects as fx
 from ratingfx.plans import prepare
 from ratingfx.plans.context import Workspace
+from ratingfx.plans.reference_sql import compose
 from ratingfx.runtime import one_row
 
 # The four tuning curves and their effect orders.
@@ -332,3 +333,140 @@ def sanity_mean_rmse_vs_sd(spark: SparkSession, data_dir: str) -> DataFrame:
         rmse_mean=(_model_row(ws, "mean", None, "m"), "rmse"),
     )
     return both.select("sd", "rmse_mean", (F.col("rmse_mean") / F.col("sd")).alias("ratio"))
+
+
+# -- reference SQL (DuckDB) for the jobs above -----------------------------------
+
+_TEST_N = "(SELECT count(*) FROM modelling_splits WHERE split = 'test')"
+
+MODEL_MEAN_SQL = compose(
+    """SELECT 'Simple average' AS method, CAST(NULL AS DOUBLE) AS lam,
+       sqrt(avg((t.rating - m.mu) * (t.rating - m.mu))) AS rmse, count(*) AS n, CAST(0 AS BIGINT) AS n_unscored
+FROM (SELECT * FROM modelling_splits WHERE split = 'test') t,
+     (SELECT avg(rating) AS mu FROM modelling_splits WHERE split = 'train') m""",
+    "modelling_splits",
+)
+
+
+def _curve_model_sql(sweep: str, method: str, tuned: bool) -> str:
+    lam = f"(SELECT lam FROM chosen_penalties WHERE sweep = '{sweep}')" if tuned else "0.0"
+    return compose(
+        f"""SELECT '{method}' AS method, lam, rmse, {_TEST_N} AS n, n_unscored
+FROM tuning_curves WHERE sweep = '{sweep}' AND lam = {lam}""",
+        "tuning_curves", "chosen_penalties",
+    )
+
+
+MODEL_ITEM_USER_SQL = _curve_model_sql("item_user", "Film and user effects", False)
+MODEL_WEEK_SQL = _curve_model_sql("week", "Film, user, and time effects", False)
+MODEL_GENRE_SQL = _curve_model_sql("genre", "Film, user, and genre effects", False)
+MODEL_FULL_SQL = _curve_model_sql("full", "Film, user, time, and genre effects", False)
+MODEL_REG_ITEM_USER_SQL = _curve_model_sql("item_user", "Regularized film and user effects", True)
+MODEL_REG_GENRE_SQL = _curve_model_sql("genre", "Regularized film, user, and genre effects", True)
+MODEL_REG_WEEK_SQL = _curve_model_sql("week", "Regularized film, user, and time effects", True)
+MODEL_REG_FULL_SQL = _curve_model_sql("full", "Regularized film, user, time, and genre effects", True)
+
+MODEL_FINAL_SQL = compose(
+    """SELECT 'Final model' AS method, (SELECT value FROM final_model_effects WHERE effect = 'lam') AS lam,
+       CASE WHEN count(pred) = count(*) AND count(*) > 0 THEN sqrt(avg((rating - pred) * (rating - pred))) END AS rmse,
+       count(*) AS n, count(*) - count(pred) AS n_unscored
+FROM final_predictions""",
+    "final_predictions",
+)
+
+
+def _sweep_sql(sweep: str) -> str:
+    return compose(f"SELECT lam, rmse, n_unscored FROM tuning_curves WHERE sweep = '{sweep}'", "tuning_curves")
+
+
+SWEEP_ITEM_USER_SQL = _sweep_sql("item_user")
+SWEEP_GENRE_SQL = _sweep_sql("genre")
+SWEEP_WEEK_SQL = _sweep_sql("week")
+SWEEP_FULL_SQL = _sweep_sql("full")
+ALL_SWEEPS_SQL = compose("SELECT * FROM tuning_curves", "tuning_curves")
+BEST_LAMBDA_SQL = compose("SELECT * FROM chosen_penalties", "chosen_penalties")
+
+
+def _ledger_sql() -> str:
+    parts = []
+    for step, model, choice, method in LEDGER:
+        if model == "mean":
+            body = """SELECT sqrt(avg((t.rating - m.mu) * (t.rating - m.mu))) AS rmse
+FROM (SELECT * FROM modelling_splits WHERE split = 'test') t,
+     (SELECT avg(rating) AS mu FROM modelling_splits WHERE split = 'train') m"""
+        elif model == "final":
+            body = """SELECT CASE WHEN count(pred) = count(*) AND count(*) > 0
+            THEN sqrt(avg((rating - pred) * (rating - pred))) END AS rmse FROM final_predictions"""
+        else:
+            lam = f"(SELECT lam FROM chosen_penalties WHERE sweep = '{model}')" if choice == "best" else "0.0"
+            body = f"SELECT rmse FROM tuning_curves WHERE sweep = '{model}' AND lam = {lam}"
+        parts.append(f"SELECT {step} AS step, '{method}' AS method, (SELECT rmse FROM ({body})) AS rmse")
+    return compose("\nUNION ALL\n".join(parts), "tuning_curves", "chosen_penalties", "final_predictions")
+
+
+TRAIN_AND_VALIDATE_SQL = _ledger_sql()
+
+BASELINE_GAIN_ITEM_USER_SQL = compose(
+    """WITH l AS (
+  SELECT 1 AS step, 'Simple average' AS method,
+         (SELECT sqrt(avg((t.rating - m.mu) * (t.rating - m.mu)))
+          FROM (SELECT * FROM modelling_splits WHERE split = 'test') t,
+               (SELECT avg(rating) AS mu FROM modelling_splits WHERE split = 'train') m) AS rmse
+  UNION ALL
+  SELECT 2, 'Film and user effects', (SELECT rmse FROM tuning_curves WHERE sweep = 'item_user' AND lam = 0.0)
+)
+SELECT step, method, rmse, (SELECT rmse FROM l WHERE step = 1) - (SELECT rmse FROM l WHERE step = 2) AS gain
+FROM l""",
+    "tuning_curves",
+)
+
+TARGET_CHECK_SQL = compose(
+    f"""SELECT rmse, {TARGET_RMSE} AS target, rmse < {TARGET_RMSE} AS below
+FROM (SELECT CASE WHEN count(pred) = count(*) AND count(*) > 0
+                  THEN sqrt(avg((rating - pred) * (rating - pred))) END AS rmse FROM final_predictions)""",
+    "final_predictions",
+)
+
+VALIDATION_VS_TEST_CHECK_SQL = compose(
+    """SELECT t.rmse AS test_rmse, v.rmse AS validation_rmse, v.rmse < t.rmse AS validation_lower
+FROM (SELECT rmse FROM tuning_curves
+      WHERE sweep = 'full' AND lam = (SELECT lam FROM chosen_penalties WHERE sweep = 'full')) t,
+     (SELECT CASE WHEN count(pred) = count(*) AND count(*) > 0
+                  THEN sqrt(avg((rating - pred) * (rating - pred))) END AS rmse FROM final_predictions) v""",
+    "tuning_curves", "chosen_penalties", "final_predictions",
+)
+
+SANITY_MEAN_RMSE_VS_SD_SQL = compose(
+    """SELECT s.sd, r.rmse_mean, r.rmse_mean / s.sd AS ratio
+FROM (SELECT stddev_pop(rating) AS sd FROM modelling_splits WHERE split = 'train') s,
+     (SELECT sqrt(avg((t.rating - m.mu) * (t.rating - m.mu))) AS rmse_mean
+      FROM (SELECT * FROM modelling_splits WHERE split = 'test') t,
+           (SELECT avg(rating) AS mu FROM modelling_splits WHERE split = 'train') m) r""",
+    "modelling_splits",
+)
+
+EXPORT_FINAL_EFFECTS_SQL = compose("SELECT * FROM final_model_effects", "final_model_effects")
+
+PREDICT_RATINGS_SQL = compose(
+    "SELECT user_id, item_id, week, genres, rating, pred FROM final_predictions", "final_predictions"
+)
+
+
+def _effect_sql(path: str, key: str, tuned: bool) -> str:
+    lam = "(SELECT lam FROM chosen_penalties WHERE sweep = 'full')" if tuned else "0.0"
+    return compose(
+        f"SELECT {key}, n, value AS effect FROM train_grid_effects WHERE path = '{path}' AND lam = {lam}",
+        "train_grid_effects", "chosen_penalties",
+    )
+
+
+EFFECT_ITEM_SQL = _effect_sql("item", "item_id", False)
+EFFECT_USER_SQL = _effect_sql("user", "user_id", False)
+EFFECT_WEEK_SQL = _effect_sql("week", "week", False)
+EFFECT_GENRE_SQL = _effect_sql("genre", "genres", False)
+EFFECT_GENRE_AFTER_WEEK_SQL = _effect_sql("genre_after_week", "genres", False)
+SHRUNK_ITEM_SQL = _effect_sql("item", "item_id", True)
+SHRUNK_USER_SQL = _effect_sql("user", "user_id", True)
+SHRUNK_WEEK_SQL = _effect_sql("week", "week", True)
+SHRUNK_GENRE_SQL = _effect_sql("genre", "genres", True)
+SHRUNK_GENRE_AFTER_WEEK_SQL = _effect_sql("genre_after_week", "genres", True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratingfx.operators import enrich, quality, splits
 from ratingfx.plans.context import Workspace
+from ratingfx.plans.reference_sql import compose
 
 OUTER_SHARE, OUTER_SEED = 0.1, 1
 INNER_SHARE, INNER_SEED = 0.2, 2
@@ -134,3 +135,90 @@ def holdout_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     outer = splits.coverage_report(validation_rows(ws), dev_rows(ws), "validation")
     inner = splits.coverage_report(test_rows(ws), train_rows(ws), "test")
     return outer.unionByName(inner)
+
+
+# -- reference SQL (DuckDB) for the jobs above -----------------------------------
+
+CLEAN_RATINGS_SQL = compose("SELECT * FROM valid_ratings", "valid_ratings")
+
+VALIDATE_RATINGS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id, rating, ts) AS copy,
+         item_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
+           AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) AS ok
+  FROM ratings
+), p AS (
+  SELECT *, CASE WHEN ok THEN row_number() OVER (PARTITION BY user_id, item_id, ok) END AS pair_seen FROM r
+), c AS (
+  SELECT count(*) FILTER (WHERE item_id IS NULL) AS null_item,
+         count(*) FILTER (WHERE rating IS NULL) AS null_rating,
+         count(*) FILTER (WHERE ts IS NULL) AS null_ts,
+         count(*) FILTER (WHERE rating IS NOT NULL
+                          AND NOT coalesce(rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0), false))
+           AS off_scale,
+         count(*) FILTER (WHERE item_id IS NOT NULL AND item_id NOT IN (SELECT item_id FROM films))
+           AS orphan_item,
+         count(*) FILTER (WHERE copy > 1) AS repeated_row,
+         count(*) FILTER (WHERE pair_seen > 1) AS repeated_pair,
+         count(*) AS total
+  FROM p
+)
+SELECT u."check", CAST(u.n AS BIGINT) AS n, CAST(c.total AS BIGINT) AS total
+FROM c CROSS JOIN LATERAL (VALUES ('null_item', c.null_item), ('null_rating', c.null_rating),
+                           ('null_ts', c.null_ts), ('off_scale', c.off_scale),
+                           ('orphan_item', c.orphan_item), ('repeated_row', c.repeated_row),
+                           ('repeated_pair', c.repeated_pair)) AS u("check", n)
+"""
+
+ENRICH_RATINGS_SQL = compose("SELECT * FROM enriched_ratings", "enriched_ratings")
+
+RATING_QUARTILE_BREAKS_SQL = compose(
+    """SELECT CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS position, value
+FROM (SELECT DISTINCT unnest(quantile_cont(rating, [0.0, 0.25, 0.5, 0.75, 1.0])) AS value FROM enriched_ratings)""",
+    "enriched_ratings",
+)
+
+STRATIFIED_DRAW_SQL = compose(
+    """SELECT user_id, item_id, rating, ts, title, genres, date, week, stratum, drawn
+FROM (
+  SELECT s.*, row_number() OVER (PARTITION BY stratum
+           ORDER BY md5(concat_ws(':', '1', user_id, item_id)), user_id, item_id, ts, rating) AS rn,
+         count(*) OVER (PARTITION BY stratum) AS n
+  FROM (
+    SELECT e.*, CAST(len(list_filter(q.bs[2:len(q.bs) - 1], lambda x: x < e.rating)) AS INTEGER) AS stratum
+    FROM enriched_ratings e,
+         (SELECT list_sort(list_distinct(quantile_cont(rating, [0.0, 0.25, 0.5, 0.75, 1.0]))) AS bs
+          FROM enriched_ratings) q
+  ) s
+) r, LATERAL (SELECT rn <= ceil(n * 0.1) AS drawn)""",
+    "enriched_ratings",
+)
+
+HOLDOUT_RESTORE_SQL = compose("SELECT * FROM outer_split", "outer_split")
+
+HOLDOUT_DROP_SQL = compose("SELECT * FROM modelling_splits WHERE split <> 'validation'", "modelling_splits")
+
+BUILD_MODELLING_SPLITS_SQL = compose("SELECT * FROM modelling_splits", "modelling_splits")
+
+HOLDOUT_COVERAGE_CHECK_SQL = compose(
+    """WITH h AS (
+  SELECT 'validation' AS holdout, user_id, item_id FROM modelling_splits WHERE split = 'validation'
+  UNION ALL SELECT 'test', user_id, item_id FROM modelling_splits WHERE split = 'test'
+), t AS (
+  SELECT 'validation' AS holdout, user_id, item_id FROM modelling_splits WHERE split IN ('train', 'test', 'dropped')
+  UNION ALL SELECT 'test', user_id, item_id FROM modelling_splits WHERE split = 'train'
+), mu AS (
+  SELECT holdout, count(DISTINCT user_id) AS missing_users FROM h
+  WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.holdout = h.holdout AND t.user_id = h.user_id) GROUP BY holdout
+), mf AS (
+  SELECT holdout, count(DISTINCT item_id) AS missing_films FROM h
+  WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.holdout = h.holdout AND t.item_id = h.item_id) GROUP BY holdout
+)
+SELECT h.holdout, count(*) AS rows, count(DISTINCT h.user_id) AS users, count(DISTINCT h.item_id) AS films,
+       coalesce(any_value(mu.missing_users), 0) AS missing_users,
+       coalesce(any_value(mf.missing_films), 0) AS missing_films,
+       coalesce(any_value(mu.missing_users), 0) = 0 AND coalesce(any_value(mf.missing_films), 0) = 0 AS ok
+FROM h LEFT JOIN mu ON mu.holdout = h.holdout LEFT JOIN mf ON mf.holdout = h.holdout
+GROUP BY h.holdout""",
+    "modelling_splits",
+)

@@ -20,10 +20,13 @@ STEPS = {
     "enriched_ratings": ("valid_ratings",),
     "outer_split": ("enriched_ratings",),
     "modelling_splits": ("outer_split",),
-    "tuning_curves": ("modelling_splits",),
+    "train_grid_effects": ("modelling_splits",),
+    "tuning_curves": ("modelling_splits", "train_grid_effects"),
     "chosen_penalties": ("tuning_curves",),
     "final_model_effects": ("modelling_splits", "chosen_penalties"),
     "final_predictions": ("final_model_effects", "modelling_splits"),
+    "parsed_rating_lines": (),
+    "parsed_film_lines": (),
 }
 
 
@@ -53,4 +56,7 @@ def compose(select: str, *steps: str) -> str:
     if not order:
         return select
     ctes = ",\n".join(f"{name} AS (\n{step_sql(name)}\n)" for name in order)
-    return f"WITH {ctes}\n{select}"
+    body = select.strip()
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
+    return f"WITH {ctes}\n{body}"

@@ -93,6 +93,13 @@ class TableStore:
             reader = reader.option("basePath", record["data"])
         return reader.parquet(record["data"])
 
+    def read_many(self, names: list[str], schema: T.StructType) -> DataFrame:
+        """The committed tables ``names`` read as one DataFrame with ``schema``."""
+        paths = [self._current(n)["data"] for n in names]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               replace: bool = False) -> DataFrame:
         """Commit ``df`` as table ``name`` unless it is committed already.

@@ -1,43 +1,26 @@
--- All four tuning curves in long form: the train rows repeated once per penalty,
--- effects fitted per (penalty, key), test rows scored per penalty.
-WITH train AS (
-  SELECT * FROM modelling_splits WHERE split = 'train'
-), test AS (
+-- All four tuning curves: test rows scored under every penalty of the grid.
+WITH test AS (
   SELECT * FROM modelling_splits WHERE split = 'test'
 ), mu AS (
-  SELECT avg(rating) AS mu FROM train
+  SELECT avg(rating) AS mu FROM modelling_splits WHERE split = 'train'
 ), grid AS (
-  SELECT CAST(i AS DOUBLE) * 0.25 AS lam FROM range(41) t(i)
-), tr AS (
-  SELECT g.lam, t.item_id, t.user_id, t.week, t.genres, t.rating - m.mu AS r FROM train t, grid g, mu m
-), bi AS (
-  SELECT lam, item_id, sum(r) / (count(*) + lam) AS b_i FROM tr GROUP BY lam, item_id
-), t1 AS (
-  SELECT tr.*, bi.b_i FROM tr JOIN bi ON tr.lam = bi.lam AND tr.item_id = bi.item_id
-), bu AS (
-  SELECT lam, user_id, sum(r - b_i) / (count(*) + lam) AS b_u FROM t1 GROUP BY lam, user_id
-), t2 AS (
-  SELECT t1.*, bu.b_u FROM t1 JOIN bu ON t1.lam = bu.lam AND t1.user_id = bu.user_id
-), bw AS (
-  SELECT lam, week, sum(r - b_i - b_u) / (count(*) + lam) AS b_w FROM t2 GROUP BY lam, week
-), bg AS (
-  SELECT lam, genres, sum(r - b_i - b_u) / (count(*) + lam) AS b_g FROM t2 GROUP BY lam, genres
-), t3 AS (
-  SELECT t2.*, bw.b_w FROM t2 JOIN bw ON t2.lam = bw.lam AND t2.week = bw.week
-), bgw AS (
-  SELECT lam, genres, sum(r - b_i - b_u - b_w) / (count(*) + lam) AS b_gw FROM t3 GROUP BY lam, genres
+  SELECT DISTINCT lam FROM train_grid_effects
+), e AS (
+  SELECT * FROM train_grid_effects
 ), sc AS (
   SELECT g.lam, t.rating,
-         m.mu + bi.b_i + bu.b_u AS p_item_user,
-         m.mu + bi.b_i + bu.b_u + bg.b_g AS p_genre,
-         m.mu + bi.b_i + bu.b_u + bw.b_w AS p_week,
-         m.mu + bi.b_i + bu.b_u + bw.b_w + bgw.b_gw AS p_full
+         m.mu + bi.value + bu.value AS p_item_user,
+         m.mu + bi.value + bu.value + bg.value AS p_genre,
+         m.mu + bi.value + bu.value + bw.value AS p_week,
+         m.mu + bi.value + bu.value + bw.value + bgw.value AS p_full
   FROM test t CROSS JOIN grid g CROSS JOIN mu m
-  LEFT JOIN bi ON bi.lam = g.lam AND bi.item_id = t.item_id
-  LEFT JOIN bu ON bu.lam = g.lam AND bu.user_id = t.user_id
-  LEFT JOIN bw ON bw.lam = g.lam AND bw.week = t.week
-  LEFT JOIN bg ON bg.lam = g.lam AND bg.genres IS NOT DISTINCT FROM t.genres
-  LEFT JOIN bgw ON bgw.lam = g.lam AND bgw.genres IS NOT DISTINCT FROM t.genres
+  LEFT JOIN (SELECT * FROM e WHERE path = 'item') bi ON bi.lam = g.lam AND bi.item_id = t.item_id
+  LEFT JOIN (SELECT * FROM e WHERE path = 'user') bu ON bu.lam = g.lam AND bu.user_id = t.user_id
+  LEFT JOIN (SELECT * FROM e WHERE path = 'week') bw ON bw.lam = g.lam AND bw.week = t.week
+  LEFT JOIN (SELECT * FROM e WHERE path = 'genre') bg
+         ON bg.lam = g.lam AND bg.genres IS NOT DISTINCT FROM t.genres
+  LEFT JOIN (SELECT * FROM e WHERE path = 'genre_after_week') bgw
+         ON bgw.lam = g.lam AND bgw.genres IS NOT DISTINCT FROM t.genres
 )
 SELECT 'item_user' AS sweep, lam,
        CASE WHEN count(*) = count(p_item_user) AND count(*) > 0
