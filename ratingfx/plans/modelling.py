@@ -160,37 +160,33 @@ def ledger(ws: Workspace) -> DataFrame:
     return ws.store.read("ledger")
 
 
-def _ledger_query(step: int):
+def _named(run, name: str, doc: str):
+    run.__name__ = run.__qualname__ = name
+    run.__doc__ = doc
+    return run
+
+
+def _ledger_query(step: int, name: str, doc: str):
     _, model, choice, method = LEDGER[step - 1]
 
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return _model_row(Workspace(spark, data_dir), model, choice, method)
 
-    return run
+    return _named(run, name, doc)
 
 
 # -- jobs over (spark, data_dir) -------------------------------------------------
 
-model_mean = _ledger_query(1)
-model_mean.__doc__ = "Test error of predicting every rating by the training mean."
-model_item_user = _ledger_query(2)
-model_item_user.__doc__ = "Test error of mean plus film and user effects."
-model_week = _ledger_query(3)
-model_week.__doc__ = "Test error of mean plus film, user and week effects."
-model_genre = _ledger_query(4)
-model_genre.__doc__ = "Test error of mean plus film, user and genre effects."
-model_full = _ledger_query(5)
-model_full.__doc__ = "Test error of mean plus film, user, week and genre effects."
-model_reg_item_user = _ledger_query(6)
-model_reg_item_user.__doc__ = "Test error of shrunk film and user effects at the tuned penalty."
-model_reg_genre = _ledger_query(7)
-model_reg_genre.__doc__ = "Test error of shrunk film, user and genre effects at the tuned penalty."
-model_reg_week = _ledger_query(8)
-model_reg_week.__doc__ = "Test error of shrunk film, user and week effects at the tuned penalty."
-model_reg_full = _ledger_query(9)
-model_reg_full.__doc__ = "Test error of shrunk film, user, week and genre effects at the tuned penalty."
-model_final = _ledger_query(10)
-model_final.__doc__ = "Final model: effects refitted on dev, scored once on validation."
+model_mean = _ledger_query(1, "model_mean", "Test error of predicting every rating by the training mean.")
+model_item_user = _ledger_query(2, "model_item_user", "Test error of mean plus film and user effects.")
+model_week = _ledger_query(3, "model_week", "Test error of mean plus film, user and week effects.")
+model_genre = _ledger_query(4, "model_genre", "Test error of mean plus film, user and genre effects.")
+model_full = _ledger_query(5, "model_full", "Test error of mean plus film, user, week and genre effects.")
+model_reg_item_user = _ledger_query(6, "model_reg_item_user", "Test error of shrunk film and user effects at the tuned penalty.")
+model_reg_genre = _ledger_query(7, "model_reg_genre", "Test error of shrunk film, user and genre effects at the tuned penalty.")
+model_reg_week = _ledger_query(8, "model_reg_week", "Test error of shrunk film, user and week effects at the tuned penalty.")
+model_reg_full = _ledger_query(9, "model_reg_full", "Test error of shrunk film, user, week and genre effects at the tuned penalty.")
+model_final = _ledger_query(10, "model_final", "Final model: effects refitted on dev, scored once on validation.")
 
 
 def _sweep_query(name: str):
@@ -198,8 +194,7 @@ def _sweep_query(name: str):
         ws = Workspace(spark, data_dir)
         return curves(ws).where(F.col("sweep") == name).select("lam", "rmse", "n_unscored")
 
-    run.__doc__ = f"Test error over the penalty grid for the '{name}' effect order."
-    return run
+    return _named(run, f"sweep_{name}", f"Test error over the penalty grid for the '{name}' effect order.")
 
 
 sweep_item_user = _sweep_query("item_user")
@@ -257,7 +252,7 @@ def validation_vs_test_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _effect_query(path: tuple[str, ...], shrunk: bool):
+def _effect_query(name: str, path: tuple[str, ...], shrunk: bool):
     def run(spark: SparkSession, data_dir: str, lam: float | None = None) -> DataFrame:
         ws = Workspace(spark, data_dir)
         if not shrunk:
@@ -270,20 +265,19 @@ def _effect_query(path: tuple[str, ...], shrunk: bool):
         return fitted.slot_table(path, 0)
 
     kind = "shrunk" if shrunk else "plain mean"
-    run.__doc__ = f"Train-side {kind} effect for the order {' -> '.join(path)}."
-    return run
-
-
-effect_item = _effect_query(("item",), False)
-effect_user = _effect_query(("item", "user"), False)
-effect_week = _effect_query(("item", "user", "week"), False)
-effect_genre = _effect_query(("item", "user", "genre"), False)
-effect_genre_after_week = _effect_query(("item", "user", "week", "genre"), False)
-shrunk_item = _effect_query(("item",), True)
-shrunk_user = _effect_query(("item", "user"), True)
-shrunk_week = _effect_query(("item", "user", "week"), True)
-shrunk_genre = _effect_query(("item", "user", "genre"), True)
-shrunk_genre_after_week = _effect_query(("item", "user", "week", "genre"), True)
+    return _named(run, name, f"Train-side {kind} effect for the order {' -> '.join(path)}.")
+
+
+effect_item = _effect_query("effect_item", ("item",), False)
+effect_user = _effect_query("effect_user", ("item", "user"), False)
+effect_week = _effect_query("effect_week", ("item", "user", "week"), False)
+effect_genre = _effect_query("effect_genre", ("item", "user", "genre"), False)
+effect_genre_after_week = _effect_query("effect_genre_after_week", ("item", "user", "week", "genre"), False)
+shrunk_item = _effect_query("shrunk_item", ("item",), True)
+shrunk_user = _effect_query("shrunk_user", ("item", "user"), True)
+shrunk_week = _effect_query("shrunk_week", ("item", "user", "week"), True)
+shrunk_genre = _effect_query("shrunk_genre", ("item", "user", "genre"), True)
+shrunk_genre_after_week = _effect_query("shrunk_genre_after_week", ("item", "user", "week", "genre"), True)
 
 
 def export_effects(ws: Workspace, replace: bool = False) -> DataFrame:
