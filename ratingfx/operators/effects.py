@@ -24,7 +24,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingfx.runtime import broadcast_if_small, materialize
+from ratingfx.runtime import DEFAULT_BROADCAST_BYTES, materialize
 
 # Effect name -> key column.
 EFFECT_KEYS = {"item": "item_id", "user": "user_id", "week": "week", "genre": "genres"}
@@ -57,6 +57,14 @@ class EffectTables:
     mu: float
     lams: tuple[float, ...]
     tables: dict[Path, DataFrame] = field(default_factory=dict)
+    rows: dict[Path, int] = field(default_factory=dict)
+
+    def row_count(self, path: Path) -> int:
+        """Rows of one table, counted once (tables are materialised, so this is cheap)."""
+        path = tuple(path)
+        if path not in self.rows:
+            self.rows[path] = self.tables[path].count()
+        return self.rows[path]
 
     def table(self, path: Path) -> DataFrame:
         return self.tables[tuple(path)]
@@ -67,15 +75,27 @@ class EffectTables:
         return self.table(path).select(key, "n", F.col("eff")[slot].alias("effect"))
 
 
-def _lookup(df: DataFrame, table: DataFrame, effect: str, alias: str, n_slots: int) -> DataFrame:
-    """Left-join one effect table to ``df`` by its key, as column ``alias``."""
-    key = EFFECT_KEYS[effect]
-    t = table.select(F.col(key).alias("_k"), F.col("eff").alias(alias))
-    t = broadcast_if_small(t, row_bytes=48 + 8 * n_slots)
+def _lookup(df: DataFrame, fitted: "EffectTables", path: Path, alias: str) -> DataFrame:
+    """Left-join one effect table to ``df`` by its key, as array column ``alias``.
+
+    The table is broadcast only when its counted size is within the broadcast
+    bound; larger tables (users at scale) are joined with a shuffle, where AQE
+    splits the partition of a hot key.
+    """
+    key = EFFECT_KEYS[path[-1]]
+    t = fitted.tables[path].select(F.col(key).alias("_k"), F.col("eff").alias(alias))
+    row_bytes = 48 + 8 * len(fitted.lams)
+    if fitted.row_count(path) * row_bytes <= DEFAULT_BROADCAST_BYTES:
+        t = F.broadcast(t)
     cond = df[key].eqNullSafe(t["_k"]) if key in NULLABLE_KEYS else df[key] == t["_k"]
     return df.join(t, cond, "left").drop("_k")
 
 
+def _lit(x: float) -> str:
+    """A double literal for SQL expression text, exact to the last bit."""
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
 def _alias(path: Path) -> str:
     return "_e_" + "_".join(path)
 
@@ -104,17 +124,17 @@ def fit_effect_tables(rows: DataFrame, orders: list[Path], lams=LAMBDA_GRID, mu:
         joined = base
         earlier = prefixes(path)[:-1]
         for prev in earlier:
-            joined = _lookup(joined, fitted.tables[prev], prev[-1], _alias(prev), len(lams))
+            joined = _lookup(joined, fitted, prev, _alias(prev))
         key = EFFECT_KEYS[path[-1]]
+        # Wide aggregates are written as SQL text: one expression per slot, each
+        # parsed in the JVM, instead of thousands of small Column calls.
         sums = []
         for i, _ in enumerate(lams):
-            resid: Column = F.col("_r")
-            for prev in earlier:
-                resid = resid - F.col(_alias(prev))[i]
-            sums.append(F.sum(resid).alias(f"_s{i}"))
+            resid = "_r" + "".join(f" - {_alias(prev)}[{i}]" for prev in earlier)
+            sums.append(F.expr(f"sum({resid}) AS _s{i}"))
         grouped = joined.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
-        eff = F.array(*[F.col(f"_s{i}") / (F.col("n") + F.lit(lam)) for i, lam in enumerate(lams)])
-        table = grouped.select(key, F.col("n").cast("long").alias("n"), eff.alias("eff"))
+        eff = "array(" + ", ".join(f"_s{i} / (n + {_lit(lam)})" for i, lam in enumerate(lams)) + ") AS eff"
+        table = grouped.select(F.col(key), F.col("n").cast("long").alias("n"), F.expr(eff))
         fitted.tables[path] = persist(table, path)
     return fitted
 
@@ -123,7 +143,7 @@ def with_effects(rows: DataFrame, fitted: EffectTables, paths: list[Path]) -> Da
     """Join the effect arrays of ``paths`` to ``rows`` as ``_e_<path>`` columns."""
     joined = rows
     for path in paths:
-        joined = _lookup(joined, fitted.tables[tuple(path)], path[-1], _alias(tuple(path)), len(fitted.lams))
+        joined = _lookup(joined, fitted, tuple(path), _alias(tuple(path)))
     return joined
 
 
@@ -161,6 +181,14 @@ def rmse_column(sse: Column, n: Column, n_unscored: Column) -> Column:
     return F.when((n_unscored == 0) & (n > 0), F.sqrt(sse / n.cast("double")))
 
 
+def _prediction_sql(fitted: EffectTables, order: Path, slot: int) -> str:
+    return _lit(fitted.mu) + "".join(f" + {_alias(p)}[{slot}]" for p in prefixes(tuple(order)))
+
+
+def _unscored_sql(order: Path) -> str:
+    return " OR ".join(f"{_alias(p)} IS NULL" for p in prefixes(tuple(order)))
+
+
 def score_models(rows: DataFrame, fitted: EffectTables, models: dict[str, Path],
                  rating: str = "rating") -> DataFrame:
     """Score several effect orders over every grid slot in one pass.
@@ -174,33 +202,32 @@ def score_models(rows: DataFrame, fitted: EffectTables, models: dict[str, Path],
         for p in prefixes(tuple(order)):
             if p not in paths:
                 paths.append(p)
-    joined = with_effects(rows, fitted, paths)
-    y = F.col(rating)
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.sum((y - F.lit(fitted.mu)) * (y - F.lit(fitted.mu))).alias("sse_mean"),
-    ]
+    joined = with_effects(rows.withColumnRenamed(rating, "_y"), fitted, paths)
+    mu = _lit(fitted.mu)
+    aggs = [F.expr("count(1) AS n"), F.expr(f"sum((_y - {mu}) * (_y - {mu})) AS sse_mean")]
     for name, order in models.items():
-        aggs.append(F.sum(unscored(order).cast("long")).alias(f"u_{name}"))
+        aggs.append(F.expr(f"sum(CAST(({_unscored_sql(order)}) AS BIGINT)) AS u_{name}"))
         for i in range(len(fitted.lams)):
-            err = y - prediction(fitted, order, i)
-            aggs.append(F.sum(err * err).alias(f"s_{name}_{i}"))
+            pred = _prediction_sql(fitted, order, i)
+            aggs.append(F.expr(f"sum((_y - ({pred})) * (_y - ({pred}))) AS s_{name}_{i}"))
     totals = joined.agg(*aggs)
-    n = F.coalesce(F.col("n"), F.lit(0))
+
+    def rmse_sql(sse: str, unscored: str) -> str:
+        return f"CASE WHEN {unscored} = 0 AND n > 0 THEN sqrt({sse} / CAST(n AS DOUBLE)) END"
+
     entries = [
-        F.struct(F.lit("mean").alias("model"), F.lit(0).alias("slot"), F.lit(None).cast("double").alias("lam"),
-                 rmse_column(F.col("sse_mean"), n, F.lit(0)).alias("rmse"),
-                 n.cast("long").alias("n"), F.lit(0).cast("long").alias("n_unscored"))
+        "named_struct('model', 'mean', 'slot', 0, 'lam', CAST(NULL AS DOUBLE), "
+        f"'rmse', {rmse_sql('sse_mean', '0')}, 'n', CAST(n AS BIGINT), 'n_unscored', CAST(0 AS BIGINT))"
     ]
     for name in models:
-        u = F.coalesce(F.col(f"u_{name}"), F.lit(0)).cast("long")
+        unscored = f"coalesce(u_{name}, 0)"
         for i, lam in enumerate(fitted.lams):
             entries.append(
-                F.struct(F.lit(name).alias("model"), F.lit(i).alias("slot"), F.lit(lam).alias("lam"),
-                         rmse_column(F.col(f"s_{name}_{i}"), n, u).alias("rmse"),
-                         n.cast("long").alias("n"), u.alias("n_unscored"))
+                f"named_struct('model', '{name}', 'slot', {i}, 'lam', {_lit(lam)}, "
+                f"'rmse', {rmse_sql(f's_{name}_{i}', unscored)}, 'n', CAST(n AS BIGINT), "
+                f"'n_unscored', CAST({unscored} AS BIGINT))"
             )
-    return totals.select(F.inline(F.array(*entries)))
+    return totals.selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def effects_long(fitted: EffectTables, order: Path, slot: int = 0, lam: float | None = None) -> DataFrame:

@@ -32,6 +32,11 @@ def is_valid(item: Column = None, rating: Column = None, ts: Column = None) -> C
     return item.isNotNull() & ts.isNotNull() & on_scale(rating)
 
 
+def with_status(ratings: DataFrame) -> DataFrame:
+    """Add ``status``: 'valid' or 'quarantine'."""
+    return ratings.withColumn("status", F.when(is_valid(), F.lit("valid")).otherwise(F.lit("quarantine")))
+
+
 def split_valid(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows), both with the input columns unchanged."""
     valid = is_valid()

@@ -138,13 +138,15 @@ def stratified_draw(df: DataFrame, p: float, seed: int, breaks: list[float] | No
                     column: str = "rating") -> DataFrame:
     """Add ``stratum`` (int) and ``drawn`` (boolean) to every row of ``df``.
 
-    ``df`` should be a materialised table: it is scanned by the quantile, the
-    two boundary aggregations and the final labelling pass.
+    ``df`` should be a materialised table: it is scanned by the quantile and
+    once more to hash the rows; the hashed rows are checkpointed and serve the
+    two boundary aggregations and the labelling pass.
     """
     if breaks is None:
         breaks = quantile_breaks(df, column)
     keyed = df.withColumn("stratum", stratum_of(F.col(column), breaks)).withColumn("_h", row_hash(seed))
-    keyed = keyed.withColumn("_b", F.substring("_h", 1, BUCKET_HEX_DIGITS))
+    # The hash is computed once: every later pass reads it from the checkpoint.
+    keyed = materialize(keyed.withColumn("_b", F.substring("_h", 1, BUCKET_HEX_DIGITS)))
     bounds = _boundaries(keyed, p)
     row = _row_struct()
     drawn = F.lit(False)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingfx.plans.store import TableStore
-from ratingfx.runtime import workspace_path
+from ratingfx.runtime import spread, workspace_path
 from ratingfx.sources.tables import read_table
 
 
@@ -21,7 +21,8 @@ class Workspace:
         self.store = TableStore(spark, self.root)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        """Input table ``name``, spread over the cores when its files are few."""
+        return spread(read_table(self.spark, self.data_dir, name))
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])

@@ -19,13 +19,25 @@ OUTER_SHARE, OUTER_SEED = 0.1, 1
 INNER_SHARE, INNER_SEED = 0.2, 2
 
 
+def checked_ratings(ws: Workspace) -> DataFrame:
+    """Every rating with ``status`` 'valid' or 'quarantine', written once.
+
+    One pass writes both sides as partitions of one table; each side is then
+    read by partition pruning.
+    """
+    if not ws.store.has("checked"):
+        ws.store.write(quality.with_status(ws.table("ratings")), "checked", partition_by=["status"])
+    return ws.store.read("checked")
+
+
 def valid_ratings(ws: Workspace) -> DataFrame:
-    """Valid ratings, written once; invalid rows go to the quarantine table."""
-    if not ws.store.has("valid"):
-        valid, bad = quality.split_valid(ws.table("ratings"))
-        ws.store.write(bad, "quarantine")
-        ws.store.write(valid, "valid")
-    return ws.store.read("valid")
+    """Valid ratings, unchanged and once per occurrence."""
+    return checked_ratings(ws).where(F.col("status") == "valid").drop("status")
+
+
+def quarantine(ws: Workspace) -> DataFrame:
+    """Invalid ratings, unchanged."""
+    return checked_ratings(ws).where(F.col("status") == "quarantine").drop("status")
 
 
 def enriched_ratings(ws: Workspace) -> DataFrame:
@@ -85,9 +97,8 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantined_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace(spark, data_dir)
-    valid_ratings(ws)
-    return ws.store.read("quarantine")
+    """The invalid ratings set aside by ``clean_ratings``."""
+    return quarantine(Workspace(spark, data_dir))
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,20 @@ def broadcast_if_small(df: DataFrame, row_bytes: int, max_bytes: int = DEFAULT_B
     return F.broadcast(df) if n <= limit_rows else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core.
+
+    A file with a single row group scans as one task, which would leave the
+    whole pipeline single-threaded. Inputs that already have as many partitions
+    as the cluster has cores (every large input) are returned unchanged, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     return df.checkpoint(eager=True)

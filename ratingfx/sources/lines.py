@@ -25,25 +25,30 @@ PARSED_RATING_COLUMNS = ("file_name", "line_no", "user_id", "item_id", "rating",
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """Add ``user_id, item_id, rating, ts`` and ``reason`` (null for a valid line)."""
-    text = strip_trailing_cr(F.col("line"))
-    parts = F.split(text, RATING_FIELD_SEPARATOR, -1)
-    fields = [F.trim(F.get(parts, i)) for i in range(4)]
-    user, item, rating_text, ts = parse_long(fields[0]), parse_long(fields[1]), fields[2], parse_long(fields[3])
-    rating = parse_decimal(rating_text)
-    reason = (
-        F.when(F.size(parts) != 4, F.lit("field_count"))
-        .when(user.isNull(), F.lit("bad_user"))
-        .when(item.isNull(), F.lit("bad_item"))
-        .when(rating.isNull(), F.lit("bad_rating"))
-        .when(~on_scale(rating), F.lit("off_scale"))
-        .when(ts.isNull(), F.lit("bad_ts"))
+    """Add ``user_id, item_id, rating, ts`` and ``reason`` (null for a valid line).
+
+    The parse runs in stages (split, trim, type, judge) so that each line is
+    split once; the optimizer keeps the stages apart rather than repeating the
+    regular-expression split inside every branch of the checks.
+    """
+    base = ["file_name", "line_no", "line"]
+    split = lines.select(*base, F.split(strip_trailing_cr(F.col("line")), RATING_FIELD_SEPARATOR, -1).alias("_p"))
+    fields = split.select(*base, F.size("_p").alias("_n"),
+                          *[F.trim(F.get(F.col("_p"), i)).alias(f"_f{i}") for i in range(4)])
+    typed = fields.select(
+        *base, "_n",
+        parse_long(F.col("_f0")).alias("user_id"), parse_long(F.col("_f1")).alias("item_id"),
+        parse_decimal(F.col("_f2")).alias("rating"), parse_long(F.col("_f3")).alias("ts"),
     )
-    return lines.select(
-        "file_name", "line_no", "line",
-        user.alias("user_id"), item.alias("item_id"), rating.alias("rating"), ts.alias("ts"),
-        reason.alias("reason"),
+    reason = (
+        F.when(F.col("_n") != 4, F.lit("field_count"))
+        .when(F.col("user_id").isNull(), F.lit("bad_user"))
+        .when(F.col("item_id").isNull(), F.lit("bad_item"))
+        .when(F.col("rating").isNull(), F.lit("bad_rating"))
+        .when(~on_scale(F.col("rating")), F.lit("off_scale"))
+        .when(F.col("ts").isNull(), F.lit("bad_ts"))
     )
+    return typed.select(*base, "user_id", "item_id", "rating", "ts", reason.alias("reason"))
 
 
 def split_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,10 +62,12 @@ def split_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def parse_film_lines(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, item_id, title, genres`` for every line, blank ones included."""
     text = strip_leading_bom(strip_trailing_cr(F.col("line")))
-    first, title, genres = split_fixed(text, CATALOGUE_SEPARATOR, 3)
-    return lines.select(
+    fields = lines.select("file_name", "line_no", *[
+        f.alias(f"_f{i}") for i, f in enumerate(split_fixed(text, CATALOGUE_SEPARATOR, 3))
+    ])
+    return fields.select(
         "file_name", "line_no",
-        parse_long(F.trim(first)).alias("item_id"),
-        title.alias("title"),
-        genres.alias("genres"),
+        parse_long(F.trim(F.col("_f0"))).alias("item_id"),
+        F.col("_f1").alias("title"),
+        F.col("_f2").alias("genres"),
     )
