@@ -18,6 +18,12 @@ WITH p AS (
   FROM t
 )
 SELECT file_name, line_no, line, user_id, item_id, rating, ts,
-       nf = 4 AND user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL
-         AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) AS valid
+       coalesce(nf = 4 AND user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL
+         AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0), false) AS valid,
+       CASE WHEN nf <> 4 THEN 'field_count'
+            WHEN user_id IS NULL THEN 'bad_user'
+            WHEN item_id IS NULL THEN 'bad_item'
+            WHEN rating IS NULL THEN 'bad_rating'
+            WHEN NOT coalesce(rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0), false) THEN 'off_scale'
+            WHEN ts IS NULL THEN 'bad_ts' END AS reason
 FROM v

@@ -152,6 +152,12 @@ def holdout_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLEAN_RATINGS_SQL = compose("SELECT * FROM valid_ratings", "valid_ratings")
 
+QUARANTINED_RATINGS_SQL = """
+SELECT * FROM ratings
+WHERE NOT (item_id IS NOT NULL AND ts IS NOT NULL
+           AND coalesce(rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0), false))
+"""
+
 VALIDATE_RATINGS_SQL = """
 WITH r AS (
   SELECT *, row_number() OVER (PARTITION BY user_id, item_id, rating, ts) AS copy,
