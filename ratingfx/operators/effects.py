@@ -195,7 +195,11 @@ def score_models(rows: DataFrame, fitted: EffectTables, models: dict[str, Path],
 
     Returns one row per (model, slot): ``model, slot, lam, rmse, n,
     n_unscored``, plus model ``"mean"`` (slot 0) for the mean-only prediction.
-    All sums run in a single aggregation over ``rows``.
+
+    Each scored row is paired with every slot index inside its task (an
+    ``explode`` of the slot numbers) and one aggregation groups by slot. The
+    map-side partial aggregate leaves one row per slot and task, so the shuffle
+    is tiny, and the per-slot expressions stay small enough for the JIT.
     """
     paths: list[Path] = []
     for order in models.values():
@@ -203,31 +207,38 @@ def score_models(rows: DataFrame, fitted: EffectTables, models: dict[str, Path],
             if p not in paths:
                 paths.append(p)
     joined = with_effects(rows.withColumnRenamed(rating, "_y"), fitted, paths)
+    slots = len(fitted.lams)
+    exploded = joined.select(
+        "_y", *[_alias(p) for p in paths], F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("_s")
+    )
     mu = _lit(fitted.mu)
-    aggs = [F.expr("count(1) AS n"), F.expr(f"sum((_y - {mu}) * (_y - {mu})) AS sse_mean")]
+    aggs = [F.expr("count(1) AS n"), F.expr(f"sum(CASE WHEN _s = 0 THEN (_y - {mu}) * (_y - {mu}) END) AS sse_mean")]
     for name, order in models.items():
+        pred = mu + "".join(f" + {_alias(p)}[_s]" for p in prefixes(tuple(order)))
         aggs.append(F.expr(f"sum(CAST(({_unscored_sql(order)}) AS BIGINT)) AS u_{name}"))
-        for i in range(len(fitted.lams)):
-            pred = _prediction_sql(fitted, order, i)
-            aggs.append(F.expr(f"sum((_y - ({pred})) * (_y - ({pred}))) AS s_{name}_{i}"))
-    totals = joined.agg(*aggs)
+        aggs.append(F.expr(f"sum((_y - ({pred})) * (_y - ({pred}))) AS s_{name}"))
+    per_slot = exploded.groupBy("_s").agg(*aggs)
+    # Every slot gets a row even when nothing was scored (n = 0, rmse null).
+    all_slots = rows.sparkSession.range(slots).select(F.col("id").cast("int").alias("_s"))
+    per_slot = F.broadcast(all_slots).join(per_slot, "_s", "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
 
     def rmse_sql(sse: str, unscored: str) -> str:
         return f"CASE WHEN {unscored} = 0 AND n > 0 THEN sqrt({sse} / CAST(n AS DOUBLE)) END"
 
+    lams = "array(" + ", ".join(_lit(lam) for lam in fitted.lams) + ")"
     entries = [
-        "named_struct('model', 'mean', 'slot', 0, 'lam', CAST(NULL AS DOUBLE), "
+        "named_struct('model', 'mean', 'slot', _s, 'lam', CAST(NULL AS DOUBLE), "
         f"'rmse', {rmse_sql('sse_mean', '0')}, 'n', CAST(n AS BIGINT), 'n_unscored', CAST(0 AS BIGINT))"
     ]
     for name in models:
         unscored = f"coalesce(u_{name}, 0)"
-        for i, lam in enumerate(fitted.lams):
-            entries.append(
-                f"named_struct('model', '{name}', 'slot', {i}, 'lam', {_lit(lam)}, "
-                f"'rmse', {rmse_sql(f's_{name}_{i}', unscored)}, 'n', CAST(n AS BIGINT), "
-                f"'n_unscored', CAST({unscored} AS BIGINT))"
-            )
-    return totals.selectExpr(f"inline(array({', '.join(entries)}))")
+        entries.append(
+            f"named_struct('model', '{name}', 'slot', _s, 'lam', element_at({lams}, _s + 1), "
+            f"'rmse', {rmse_sql(f's_{name}', unscored)}, 'n', CAST(n AS BIGINT), "
+            f"'n_unscored', CAST({unscored} AS BIGINT))"
+        )
+    out = per_slot.selectExpr(f"inline(array({', '.join(entries)}))")
+    return out.where((F.col("model") != "mean") | (F.col("slot") == 0)).withColumn("slot", F.col("slot").cast("int"))
 
 
 def effects_long(fitted: EffectTables, order: Path, slot: int = 0, lam: float | None = None) -> DataFrame:

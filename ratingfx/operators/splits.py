@@ -93,29 +93,32 @@ def _row_struct() -> Column:
 
 
 def _boundaries(keyed: DataFrame, p: float) -> list[Boundary]:
-    """Locate each stratum's boundary key with two small aggregations."""
-    counts = materialize(keyed.groupBy("stratum", "_b").agg(F.count(F.lit(1)).alias("c")))
-    totals = {r["stratum"]: r["n"] for r in counts.groupBy("stratum").agg(F.sum("c").alias("n")).collect()}
-    needs = {s: draw_size(n, p) for s, n in totals.items()}
-    need_col = F.lit(0)
-    for s, need in needs.items():
-        need_col = F.when(F.col("stratum") == s, F.lit(need)).otherwise(need_col)
+    """Locate each stratum's boundary key with two small aggregations.
+
+    The first groups rows by (stratum, hash bucket); running totals over that
+    table find the bucket holding the ``ceil(n * p)``-th row of each stratum
+    (``n`` and the exact decimal product come from the same query). The second
+    ranks only the distinct keys of those buckets.
+    """
+    counts = keyed.groupBy("stratum", "_b").agg(F.count(F.lit(1)).alias("c"))
     running = Window.partitionBy("stratum").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    share = F.lit(str(p)).cast("decimal(38,18)")
     edges = (
         counts.withColumn("cum", F.sum("c").over(running))
-        .withColumn("need", need_col)
+        .withColumn("n", F.sum("c").over(Window.partitionBy("stratum")))
+        .withColumn("need", F.ceil(F.col("n").cast("decimal(38,0)") * share).cast("long"))
         .where((F.col("need") > 0) & (F.col("cum") >= F.col("need")) & (F.col("cum") - F.col("c") < F.col("need")))
-        .select("stratum", "_b", (F.col("cum") - F.col("c")).alias("before"))
+        .select("stratum", "_b", (F.col("cum") - F.col("c")).alias("before"), "need")
         .collect()
     )
-    edge_buckets = {r["stratum"]: (r["_b"], r["before"]) for r in edges}
+    edge_buckets = {r["stratum"]: (r["_b"], r["before"], r["need"]) for r in edges}
     found: dict[int, Boundary] = {}
     if edge_buckets:
         in_edge = F.lit(False)
         need_in = F.lit(0)
-        for s, (b, before) in edge_buckets.items():
+        for s, (b, before, need) in edge_buckets.items():
             in_edge = in_edge | ((F.col("stratum") == s) & (F.col("_b") == b))
-            need_in = F.when(F.col("stratum") == s, F.lit(needs[s] - before)).otherwise(need_in)
+            need_in = F.when(F.col("stratum") == s, F.lit(need - before)).otherwise(need_in)
         ordered = Window.partitionBy("stratum").orderBy(*ORDER_COLUMNS).rowsBetween(Window.unboundedPreceding, 0)
         keys = (
             keyed.where(in_edge)
@@ -130,8 +133,8 @@ def _boundaries(keyed: DataFrame, p: float) -> list[Boundary]:
             s = r["stratum"]
             take = r["need_in"] - (r["cum"] - r["c"])
             key = tuple(r[c] for c in ORDER_COLUMNS)
-            found[s] = Boundary(s, needs[s], key, int(take) if take < r["c"] else -1)
-    return [found.get(s, Boundary(s, needs[s], None, 0)) for s in needs]
+            found[s] = Boundary(s, edge_buckets[s][2], key, int(take) if take < r["c"] else -1)
+    return [found[s] for s in sorted(found)]
 
 
 def stratified_draw(df: DataFrame, p: float, seed: int, breaks: list[float] | None = None,
