@@ -7,11 +7,15 @@ rows are ordered by ``md5('<seed>:<user_id>:<item_id>')`` and then by
 ``user_id, item_id, ts, rating``; the first ``ceil(n * p)`` are drawn. The
 drawn count per stratum is exact and never depends on partitioning.
 
-Finding the boundary row does not sort the strata. Rows are counted per
-(stratum, hash prefix) bucket, running totals over that small table locate the
-bucket holding each stratum's boundary, and only the distinct keys of that one
-bucket are ranked. Identical rows are interchangeable, so when the boundary
-falls inside a group of copies only that group is numbered.
+Finding the boundary row never sorts a stratum. The sort key is cut into
+16-bit digits (eight of the hash, four each of user, film and time, then the
+rating itself). Level by level, the rows still in play are counted per digit
+value - at most 65,536 groups per stratum, whatever the data size - and running
+totals over that small table narrow each stratum to the one group holding its
+boundary. Once a group is small it is ranked directly. A hot (user, film) pair
+or a large group of identical rows is split by the later digits, and identical
+copies at the boundary are shared out per partition, so no task ever holds an
+unbounded group.
 """
 
 from __future__ import annotations
@@ -27,9 +31,11 @@ from pyspark.sql import types as T
 from ratingfx.runtime import materialize
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
-# Hex digits of the row hash used for the counting buckets: 16**5 buckets.
-BUCKET_HEX_DIGITS = 5
 ORDER_COLUMNS = ("_h", "user_id", "item_id", "ts", "rating")
+# A boundary group with at most this many rows is ranked directly.
+RANK_DIRECT_MAX = 1_000_000
+# Flips the sign bit, so signed 64-bit order becomes unsigned bit order.
+SIGN_BIT = -9223372036854775808
 
 
 def quantile_breaks(df: DataFrame, column: str = "rating", probs=QUARTILES) -> list[float]:
@@ -92,48 +98,115 @@ def _row_struct() -> Column:
     return F.struct(*[F.col(c) for c in ORDER_COLUMNS])
 
 
+def _digits() -> list[Column]:
+    """The sort key as a list of digits, most significant first."""
+    digits = [F.conv(F.substring("_h", 4 * i + 1, 4), 16, 10).cast("long") for i in range(8)]
+    for name in ("user_id", "item_id", "ts"):
+        unsigned = F.col(name).bitwiseXOR(F.lit(SIGN_BIT))
+        for shift in (48, 32, 16, 0):
+            digits.append(F.shiftrightunsigned(unsigned, shift).bitwiseAND(F.lit(0xFFFF)))
+    digits.append(F.col("rating"))
+    return digits
+
+
+def _in_groups(groups: dict[int, list], digits: list[Column]) -> Column:
+    """Rows of each stratum whose leading digits equal that stratum's prefix."""
+    cond = F.lit(False)
+    for s, prefix in groups.items():
+        match = F.col("stratum") == s
+        for d, value in zip(digits, prefix):
+            match = match & (d == F.lit(value))
+        cond = cond | match
+    return cond
+
+
+def _rank_directly(keyed: DataFrame, groups: dict[int, tuple[list, int]], digits) -> dict[int, Boundary]:
+    """Rank the distinct keys of small boundary groups and pick each boundary key."""
+    need_in = F.lit(0)
+    for s, (_, need) in groups.items():
+        need_in = F.when(F.col("stratum") == s, F.lit(need)).otherwise(need_in)
+    ordered = Window.partitionBy("stratum").orderBy(*ORDER_COLUMNS).rowsBetween(Window.unboundedPreceding, 0)
+    rows = (
+        keyed.where(_in_groups({s: p for s, (p, _) in groups.items()}, digits))
+        .groupBy("stratum", *ORDER_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("cum", F.sum("c").over(ordered))
+        .withColumn("need_in", need_in)
+        .where((F.col("cum") >= F.col("need_in")) & (F.col("cum") - F.col("c") < F.col("need_in")))
+        .collect()
+    )
+    out = {}
+    for r in rows:
+        take = r["need_in"] - (r["cum"] - r["c"])
+        out[r["stratum"]] = Boundary(r["stratum"], 0, tuple(r[c] for c in ORDER_COLUMNS),
+                                     int(take) if take < r["c"] else -1)
+    return out
+
+
+def _last_keys(keyed: DataFrame, groups: dict[int, list], digits) -> dict[int, tuple]:
+    """The largest key of each group."""
+    rows = (
+        keyed.where(_in_groups(groups, digits))
+        .groupBy("stratum")
+        .agg(F.max(F.struct(*ORDER_COLUMNS)).alias("k"))
+        .collect()
+    )
+    return {r["stratum"]: tuple(r["k"][c] for c in ORDER_COLUMNS) for r in rows}
+
+
 def _boundaries(keyed: DataFrame, p: float) -> list[Boundary]:
-    """Locate each stratum's boundary key with two small aggregations.
+    """Each stratum's boundary key: the ``ceil(n * p)``-th row in sort order.
 
-    The first groups rows by (stratum, hash bucket); running totals over that
-    table find the bucket holding the ``ceil(n * p)``-th row of each stratum
-    (``n`` and the exact decimal product come from the same query). The second
-    ranks only the distinct keys of those buckets.
+    The first level also yields ``n`` per stratum and the exact decimal
+    ``ceil(n * p)``; each later level works only on the rows of the current
+    boundary groups.
     """
-    counts = keyed.groupBy("stratum", "_b").agg(F.count(F.lit(1)).alias("c"))
-    running = Window.partitionBy("stratum").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    digits = _digits()
+    running = Window.partitionBy("stratum").orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
     share = F.lit(str(p)).cast("decimal(38,18)")
-    edges = (
-        counts.withColumn("cum", F.sum("c").over(running))
+    first = (
+        keyed.groupBy("stratum", digits[0].alias("_d")).agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("cum", F.sum("c").over(running))
         .withColumn("n", F.sum("c").over(Window.partitionBy("stratum")))
         .withColumn("need", F.ceil(F.col("n").cast("decimal(38,0)") * share).cast("long"))
         .where((F.col("need") > 0) & (F.col("cum") >= F.col("need")) & (F.col("cum") - F.col("c") < F.col("need")))
-        .select("stratum", "_b", (F.col("cum") - F.col("c")).alias("before"), "need")
         .collect()
     )
-    edge_buckets = {r["stratum"]: (r["_b"], r["before"], r["need"]) for r in edges}
+    open_groups = {r["stratum"]: ([r["_d"]], r["need"] - (r["cum"] - r["c"]), r["c"]) for r in first}
     found: dict[int, Boundary] = {}
-    if edge_buckets:
-        in_edge = F.lit(False)
+    level = 1
+    while open_groups:
+        take_all = {s: g[0] for s, g in open_groups.items() if g[2] == g[1]}
+        copies = {s: g for s, g in open_groups.items() if s not in take_all and level == len(digits)}
+        small = {s: (g[0], g[1]) for s, g in open_groups.items()
+                 if s not in take_all and s not in copies and g[2] <= RANK_DIRECT_MAX}
+        if take_all:
+            for s, key in _last_keys(keyed, take_all, digits).items():
+                found[s] = Boundary(s, 0, key, -1)
+        if copies:
+            for s, key in _last_keys(keyed, {s: g[0] for s, g in copies.items()}, digits).items():
+                found[s] = Boundary(s, 0, key, int(copies[s][1]))
+        if small:
+            found.update(_rank_directly(keyed, small, digits))
+        deeper = {s: g for s, g in open_groups.items() if s not in take_all and s not in copies and s not in small}
+        if not deeper:
+            break
         need_in = F.lit(0)
-        for s, (b, before, need) in edge_buckets.items():
-            in_edge = in_edge | ((F.col("stratum") == s) & (F.col("_b") == b))
-            need_in = F.when(F.col("stratum") == s, F.lit(need - before)).otherwise(need_in)
-        ordered = Window.partitionBy("stratum").orderBy(*ORDER_COLUMNS).rowsBetween(Window.unboundedPreceding, 0)
-        keys = (
-            keyed.where(in_edge)
-            .groupBy("stratum", *ORDER_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("c"))
-            .withColumn("cum", F.sum("c").over(ordered))
+        for s, g in deeper.items():
+            need_in = F.when(F.col("stratum") == s, F.lit(g[1])).otherwise(need_in)
+        rows = (
+            keyed.where(_in_groups({s: g[0] for s, g in deeper.items()}, digits))
+            .groupBy("stratum", digits[level].alias("_d")).agg(F.count(F.lit(1)).alias("c"))
+            .withColumn("cum", F.sum("c").over(running))
             .withColumn("need_in", need_in)
             .where((F.col("cum") >= F.col("need_in")) & (F.col("cum") - F.col("c") < F.col("need_in")))
             .collect()
         )
-        for r in keys:
-            s = r["stratum"]
-            take = r["need_in"] - (r["cum"] - r["c"])
-            key = tuple(r[c] for c in ORDER_COLUMNS)
-            found[s] = Boundary(s, edge_buckets[s][2], key, int(take) if take < r["c"] else -1)
+        open_groups = {
+            r["stratum"]: (deeper[r["stratum"]][0] + [r["_d"]], r["need_in"] - (r["cum"] - r["c"]), r["c"])
+            for r in rows
+        }
+        level += 1
     return [found[s] for s in sorted(found)]
 
 
@@ -141,22 +214,21 @@ def stratified_draw(df: DataFrame, p: float, seed: int, breaks: list[float] | No
                     column: str = "rating") -> DataFrame:
     """Add ``stratum`` (int) and ``drawn`` (boolean) to every row of ``df``.
 
-    ``df`` should be a materialised table: it is scanned by the quantile and
-    once more to hash the rows; the hashed rows are checkpointed and serve the
-    two boundary aggregations and the labelling pass.
+    ``df`` is scanned by the quantile and once more to hash the rows; the
+    hashed rows are checkpointed and serve the boundary search and the
+    labelling pass.
     """
     if breaks is None:
         breaks = quantile_breaks(df, column)
-    keyed = df.withColumn("stratum", stratum_of(F.col(column), breaks)).withColumn("_h", row_hash(seed))
     # The hash is computed once: every later pass reads it from the checkpoint.
-    keyed = materialize(keyed.withColumn("_b", F.substring("_h", 1, BUCKET_HEX_DIGITS)))
+    keyed = materialize(
+        df.withColumn("stratum", stratum_of(F.col(column), breaks)).withColumn("_h", row_hash(seed))
+    )
     bounds = _boundaries(keyed, p)
     row = _row_struct()
     drawn = F.lit(False)
     boundary_copy = F.lit(False)
     for bd in bounds:
-        if bd.key is None:
-            continue
         in_s = F.col("stratum") == bd.stratum
         k = _key_struct(bd.key)
         if bd.take < 0:
@@ -164,20 +236,37 @@ def stratified_draw(df: DataFrame, p: float, seed: int, breaks: list[float] | No
         else:
             drawn = F.when(in_s, row < k).otherwise(drawn)
             boundary_copy = boundary_copy | (in_s & (row == k))
-    columns = [c for c in df.columns] + ["stratum"]
+    columns = list(df.columns) + ["stratum"]
     main = keyed.where(~boundary_copy).withColumn("drawn", drawn)
-    partial = [bd for bd in bounds if bd.key is not None and bd.take >= 0]
+    partial = [bd for bd in bounds if bd.take >= 0]
     if not partial:
         return main.select(*columns, "drawn")
-    copies = keyed.where(boundary_copy)
-    numbered = copies.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("stratum").orderBy("ts"))
-    )
+    return main.select(*columns, "drawn").unionByName(_share_copies(keyed, boundary_copy, partial, columns))
+
+
+def _share_copies(keyed: DataFrame, boundary_copy: Column, partial: list[Boundary], columns: list[str]) -> DataFrame:
+    """Draw exactly ``take`` of the identical copies of each boundary key.
+
+    Copies are interchangeable, so each partition is given an allowance: the
+    copies are counted per (stratum, partition), running totals over that
+    small table share ``take`` out in partition order, and within a partition
+    the first rows in scan order are drawn. The checkpointed input keeps its
+    partitions and order, so a recomputed task draws the same rows.
+    """
+    copies = keyed.where(boundary_copy).withColumn("_pid", F.spark_partition_id())
+    copies = copies.withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
     take = F.lit(0)
     for bd in partial:
         take = F.when(F.col("stratum") == bd.stratum, F.lit(bd.take)).otherwise(take)
-    numbered = numbered.withColumn("drawn", F.col("_rn") <= take)
-    return main.select(*columns, "drawn").unionByName(numbered.select(*columns, "drawn"))
+    per_part = keyed.where(boundary_copy).groupBy("stratum", F.spark_partition_id().alias("_pid")).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    before = Window.partitionBy("stratum").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    allowance = per_part.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0))).withColumn(
+        "_allow", F.greatest(F.lit(0), F.least(F.col("_c"), take - F.col("_before")))
+    ).select("stratum", "_pid", "_allow")
+    shared = copies.join(F.broadcast(allowance), ["stratum", "_pid"], "left")
+    return shared.withColumn("drawn", F.col("_idx") < F.coalesce(F.col("_allow"), F.lit(0))).select(*columns, "drawn")
 
 
 def known_keys_flag(rows: DataFrame, reference: DataFrame) -> DataFrame:

@@ -102,3 +102,24 @@ def test_cold_user_returns_to_dev_but_is_dropped_from_test(spark):
     assert {r["split"] for r in outer.collect()} == {"dev"}
     inner = splits.holdout_drop(df, 1.0, 2)
     assert {r["split"] for r in inner.collect()} == {"dropped"}
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_radix_levels_and_copy_sharing_match_brute_force(spark, monkeypatch, parts):
+    # Ranking nothing directly forces every digit level and the per-partition sharing of copies.
+    monkeypatch.setattr(splits, "RANK_DIRECT_MAX", 0)
+    rows = _rows(400, seed=3)
+    df = spark.createDataFrame(rows, SCHEMA).repartition(parts)
+    out = splits.stratified_draw(df, 0.1, 1)
+    got = sorted(tuple(r) for r in out.where("drawn").select("stratum", *df.columns).collect())
+    assert got == _brute_force(rows, 0.1, 1)
+
+
+def test_hot_group_of_copies_is_shared_across_partitions(spark, monkeypatch):
+    monkeypatch.setattr(splits, "RANK_DIRECT_MAX", 0)
+    # One row repeated 40 times plus a few others, spread over four partitions.
+    rows = [(1, 1, 4.0, 5)] * 40 + [(2, 3, 4.0, 6), (3, 4, 4.0, 7)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    out = splits.stratified_draw(df, 0.5, 9)
+    assert out.where("drawn").count() == math.ceil(42 * 0.5)
+    assert out.count() == 42
