@@ -19,7 +19,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Line numbers come from the position within the file, so each file is read
     whole by one task (``wholetext``) and split into lines there.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"), F.col("value")
     )
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
