@@ -11,6 +11,10 @@ from ratingfx.runtime import spread, workspace_path
 from ratingfx.sources.tables import read_table
 
 
+# Tables whose size grows with the rating volume.
+FACT_TABLES = {"ratings", "rating_lines"}
+
+
 class Workspace:
     """Input tables of ``data_dir`` plus a store of results derived from them."""
 
@@ -21,8 +25,13 @@ class Workspace:
         self.store = TableStore(spark, self.root)
 
     def table(self, name: str) -> DataFrame:
-        """Input table ``name``, spread over the cores when its files are few."""
-        return spread(read_table(self.spark, self.data_dir, name))
+        """Input table ``name``; fact tables are spread over the cores when their files are few.
+
+        Catalogue tables stay as read: they are small enough to broadcast, and
+        spreading them first would only add a shuffle.
+        """
+        df = read_table(self.spark, self.data_dir, name)
+        return spread(df) if name in FACT_TABLES else df
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
