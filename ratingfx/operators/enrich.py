@@ -15,13 +15,15 @@ def with_time_keys(df: DataFrame) -> DataFrame:
     return df.withColumns({"date": utc_instant(F.col("ts")), "week": nearest_week(F.col("ts"))})
 
 
-def enrich_ratings(valid: DataFrame, films: DataFrame) -> DataFrame:
+def enrich_ratings(valid: DataFrame, films: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Left-join title and genres by ``item_id``, exactly as stored, then add time keys.
 
-    Ratings of films absent from the catalogue keep null title and genres. The
+    Ratings of films absent from the catalogue keep null title and genres;
+    columns named in ``keep`` are carried along. The
     catalogue is one row per film and does not grow with the rating volume, so
     the planner broadcasts it when its size allows and shuffles otherwise.
     """
+    keep = list(keep or [])
     catalogue = films.select("item_id", "title", "genres")
-    joined = valid.select("user_id", "item_id", "rating", "ts").join(catalogue, "item_id", "left")
-    return with_time_keys(joined).select(*ENRICHED_COLUMNS)
+    joined = valid.select("user_id", "item_id", "rating", "ts", *keep).join(catalogue, "item_id", "left")
+    return with_time_keys(joined).select(*ENRICHED_COLUMNS, *keep)

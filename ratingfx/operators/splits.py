@@ -8,9 +8,9 @@ rows are ordered by ``md5('<seed>:<user_id>:<item_id>')`` and then by
 drawn count per stratum is exact and never depends on partitioning.
 
 Finding the boundary row never sorts a stratum. The sort key is cut into
-16-bit digits (eight of the hash, four each of user, film and time, then the
-rating itself). Level by level, the rows still in play are counted per digit
-value - at most 65,536 groups per stratum, whatever the data size - and running
+digits of at most 16 bits (nine of the hash, four each of user, film and time,
+then the rating itself). Level by level, the rows still in play are counted per
+digit value - at most 65,536 groups per stratum, whatever the data size - and running
 totals over that small table narrow each stratum to the one group holding its
 boundary. Once a group is small it is ranked directly. A hot (user, film) pair
 or a large group of identical rows is split by the later digits, and identical
@@ -32,6 +32,9 @@ from ratingfx.runtime import materialize
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 ORDER_COLUMNS = ("_h", "user_id", "item_id", "ts", "rating")
+# Hex characters of the row hash per level: a coarse first level (256 groups per
+# stratum), then 16-bit levels, 32 characters in all.
+HASH_DIGIT_WIDTHS = (2, 4, 4, 4, 4, 4, 4, 4, 2)
 # A boundary group with at most this many rows is ranked directly.
 RANK_DIRECT_MAX = 1_000_000
 # Flips the sign bit, so signed 64-bit order becomes unsigned bit order.
@@ -100,7 +103,11 @@ def _row_struct() -> Column:
 
 def _digits() -> list[Column]:
     """The sort key as a list of digits, most significant first."""
-    digits = [F.conv(F.substring("_h", 4 * i + 1, 4), 16, 10).cast("long") for i in range(8)]
+    digits = []
+    start = 1
+    for width in HASH_DIGIT_WIDTHS:
+        digits.append(F.conv(F.substring("_h", start, width), 16, 10).cast("long"))
+        start += width
     for name in ("user_id", "item_id", "ts"):
         unsigned = F.col(name).bitwiseXOR(F.lit(SIGN_BIT))
         for shift in (48, 32, 16, 0):

@@ -17,33 +17,35 @@ from ratingfx.plans.reference_sql import compose
 
 OUTER_SHARE, OUTER_SEED = 0.1, 1
 INNER_SHARE, INNER_SEED = 0.2, 2
+RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 
 
 def checked_ratings(ws: Workspace) -> DataFrame:
-    """Every rating with ``status`` 'valid' or 'quarantine', written once.
+    """Every rating, enriched, with ``status`` 'valid' or 'quarantine', written once.
 
-    One pass writes both sides as partitions of one table; each side is then
-    read by partition pruning.
+    One pass checks, enriches and writes all rows as two partitions of one
+    table; valid, quarantined and enriched rows are then read from it by
+    partition pruning and column pruning.
     """
     if not ws.store.has("checked"):
-        ws.store.write(quality.with_status(ws.table("ratings")), "checked", partition_by=["status"])
+        checked = enrich.enrich_ratings(quality.with_status(ws.table("ratings")), ws.table("films"), keep=["status"])
+        ws.store.write(checked, "checked", partition_by=["status"])
     return ws.store.read("checked")
 
 
 def valid_ratings(ws: Workspace) -> DataFrame:
     """Valid ratings, unchanged and once per occurrence."""
-    return checked_ratings(ws).where(F.col("status") == "valid").drop("status")
+    return checked_ratings(ws).where(F.col("status") == "valid").select(*RATING_COLUMNS)
 
 
 def quarantine(ws: Workspace) -> DataFrame:
     """Invalid ratings, unchanged."""
-    return checked_ratings(ws).where(F.col("status") == "quarantine").drop("status")
+    return checked_ratings(ws).where(F.col("status") == "quarantine").select(*RATING_COLUMNS)
 
 
 def enriched_ratings(ws: Workspace) -> DataFrame:
-    if not ws.store.has("enriched"):
-        ws.store.write(enrich.enrich_ratings(valid_ratings(ws), ws.table("films")), "enriched")
-    return ws.store.read("enriched")
+    """Valid ratings with catalogue fields and time keys."""
+    return checked_ratings(ws).where(F.col("status") == "valid").select(*enrich.ENRICHED_COLUMNS)
 
 
 def outer_split(ws: Workspace) -> DataFrame:
