@@ -142,7 +142,12 @@ def _model_row(ws: Workspace, model: str, choice: str | None, method: str) -> Da
     else:
         lam = 0.0 if choice == "zero" else chosen(ws)[model]
         scores = test_scores(ws).where(F.col("model") == model)
-        rows = scores.where(F.col("lam") == F.lit(lam)) if lam is not None else scores.where(F.lit(False))
+        if lam is not None:
+            rows = scores.where(F.col("lam") == F.lit(lam))
+        else:
+            # No grid value has an error: one row with null penalty and error.
+            rows = scores.where(F.col("slot") == 0).withColumn("lam", F.lit(None).cast("double")).withColumn(
+                "rmse", F.lit(None).cast("double"))
     return rows.select(F.lit(method).alias("method"), "lam", "rmse", "n", "n_unscored")
 
 
