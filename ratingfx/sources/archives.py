@@ -9,6 +9,7 @@ lines in Arrow batches. Memory per task is one batch, not one archive.
 
 from __future__ import annotations
 
+import fnmatch
 import zipfile
 
 import pandas as pd
@@ -27,7 +28,7 @@ ARCHIVE_LINES_SCHEMA = T.StructType(
 BATCH_ROWS = 65536
 
 
-def _archive_reader(batch_rows: int):
+def _archive_reader(batch_rows: int, members: str | None):
     """The per-task reader; self-contained so executors need only the standard stack."""
 
     def open_file(path: str):
@@ -56,13 +57,16 @@ def _archive_reader(batch_rows: int):
             "line": lines,
         })
 
+    def wanted(name: str) -> bool:
+        return members is None or fnmatch.fnmatchcase(name, members)
+
     def read(batches):
         for batch in batches:
             for path in batch["path"]:
                 archive = path.rsplit("/", 1)[-1]
                 with open_file(path) as handle, zipfile.ZipFile(handle) as zf:
                     for info in zf.infolist():
-                        if info.is_dir():
+                        if info.is_dir() or not wanted(info.filename):
                             continue
                         with zf.open(info) as member:
                             chunk: list = []
@@ -79,8 +83,13 @@ def _archive_reader(batch_rows: int):
     return read
 
 
-def read_archive_lines(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
-    """``archive, member, line_no, line`` for every line of every member of the zips in ``folder``."""
+def read_archive_lines(spark: SparkSession, folder: str, pattern: str = "*.zip",
+                       members: str | None = None) -> DataFrame:
+    """``archive, member, line_no, line`` for every line of the zips in ``folder``.
+
+    ``pattern`` selects archives by file name and ``members`` (a glob, default
+    all) selects the members read from each archive.
+    """
     listing = (
         spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path")
     )
@@ -88,4 +97,4 @@ def read_archive_lines(spark: SparkSession, folder: str, pattern: str = "*.zip")
     if n == 0:
         return spark.createDataFrame([], ARCHIVE_LINES_SCHEMA)
     spread = listing.coalesce(1).repartition(n)
-    return spread.mapInPandas(_archive_reader(BATCH_ROWS), ARCHIVE_LINES_SCHEMA)
+    return spread.mapInPandas(_archive_reader(BATCH_ROWS, members), ARCHIVE_LINES_SCHEMA)

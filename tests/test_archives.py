@@ -27,3 +27,14 @@ def test_archive_round_trip(spark):
         (f"{name}.zip", name, i + 1, line) for name, lines in members.items() for i, line in enumerate(lines)
     )
     assert got == expected
+
+
+def test_member_filter(spark):
+    root = checkpoint_root(spark)
+    local = (root[len("file:"):] if root.startswith("file:") else root) + f"/ratingfx-tests/{uuid.uuid4().hex}"
+    os.makedirs(local)
+    with zipfile.ZipFile(f"{local}/bundle.zip", "w") as zf:
+        zf.writestr("ratings.dat", "1::2::3.0::4\n")
+        zf.writestr("movies.dat", "2::Film (1999)::Drama\n")
+    got = [tuple(r) for r in read_archive_lines(spark, local, members="ratings*").collect()]
+    assert got == [("bundle.zip", "ratings.dat", 1, "1::2::3.0::4")]
