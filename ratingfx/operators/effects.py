@@ -30,6 +30,8 @@ from ratingfx.runtime import DEFAULT_BROADCAST_BYTES, materialize
 EFFECT_KEYS = {"item": "item_id", "user": "user_id", "week": "week", "genre": "genres"}
 # Keys that may be null; null matches null for them.
 NULLABLE_KEYS = {"genres"}
+# A key holding at least 1/HOT_KEY_SHARE of the fitted rows is looked up by broadcast.
+HOT_KEY_SHARE = 1000
 # Penalty grid: 0 to 10 in steps of 0.25 (41 values).
 LAMBDA_GRID = tuple(i * 0.25 for i in range(41))
 
@@ -59,6 +61,14 @@ class EffectTables:
     tables: dict[Path, DataFrame] = field(default_factory=dict)
     rows: dict[Path, int] = field(default_factory=dict)
 
+    def fitted_rows(self, path: Path) -> int:
+        """Rows the table was fitted on (the sum of its per-key counts)."""
+        path = tuple(path)
+        key = ("rows",) + path
+        if key not in self.rows:
+            self.rows[key] = self.tables[path].agg(F.sum("n")).first()[0] or 0
+        return self.rows[key]
+
     def row_count(self, path: Path) -> int:
         """Rows of one table, counted once (tables are materialised, so this is cheap)."""
         path = tuple(path)
@@ -78,17 +88,32 @@ class EffectTables:
 def _lookup(df: DataFrame, fitted: "EffectTables", path: Path, alias: str) -> DataFrame:
     """Left-join one effect table to ``df`` by its key, as array column ``alias``.
 
-    The table is broadcast only when its counted size is within the broadcast
-    bound; larger tables (users at scale) are joined with a shuffle, where AQE
-    splits the partition of a hot key.
+    A table within the broadcast bound (counted, not estimated) is broadcast.
+    A larger one (users at scale) is split by the per-key row counts ``n`` it
+    already holds: keys with at least ``1 / HOT_KEY_SHARE`` of the fitted rows
+    - at most that many keys, so a proven bound - are broadcast, and only rows
+    with other keys take the shuffle join. A hot user never lands in one task.
     """
     key = EFFECT_KEYS[path[-1]]
-    t = fitted.tables[path].select(F.col(key).alias("_k"), F.col("eff").alias(alias))
+    table = fitted.tables[path]
     row_bytes = 48 + 8 * len(fitted.lams)
+
+    def cond(left: DataFrame, right: DataFrame) -> Column:
+        return left[key].eqNullSafe(right["_k"]) if key in NULLABLE_KEYS else left[key] == right["_k"]
+
+    def side(t: DataFrame) -> DataFrame:
+        return t.select(F.col(key).alias("_k"), F.col("eff").alias(alias))
+
     if fitted.row_count(path) * row_bytes <= DEFAULT_BROADCAST_BYTES:
-        t = F.broadcast(t)
-    cond = df[key].eqNullSafe(t["_k"]) if key in NULLABLE_KEYS else df[key] == t["_k"]
-    return df.join(t, cond, "left").drop("_k")
+        t = F.broadcast(side(table))
+        return df.join(t, cond(df, t), "left").drop("_k")
+    hot_n = max(1, -(-fitted.fitted_rows(path) // HOT_KEY_SHARE))
+    hot = F.broadcast(side(table.where(F.col("n") >= hot_n)))
+    cold = side(table.where(F.col("n") < hot_n))
+    first = df.join(hot, cond(df, hot), "left").drop("_k")
+    matched = first.where(F.col(alias).isNotNull())
+    rest = first.where(F.col(alias).isNull()).drop(alias)
+    return matched.unionByName(rest.join(cold, cond(rest, cold), "left").drop("_k"))
 
 
 def _lit(x: float) -> str:

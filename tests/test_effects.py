@@ -94,3 +94,23 @@ def test_effects_long_round_trip(spark):
     rebuilt = fx.tables_from_long(long_df, ("item", "user"))
     assert rebuilt.mu == 3.5 and rebuilt.lams == (1.0,)
     assert _effects(rebuilt, ("item", "user"), 0) == pytest.approx(_effects(fitted, ("item", "user"), 0))
+
+
+def test_lookup_without_broadcast_splits_hot_keys_and_agrees(spark, monkeypatch):
+    # User 1 holds most rows; with the broadcast bound at zero the hot-key split path runs.
+    rows = [(1, i % 7, float(1 + i % 9) / 2) for i in range(300)] + [(u, u % 7, 3.0) for u in range(2, 40)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    test = spark.createDataFrame([(1, 3, 4.0), (5, 5, 2.0), (77, 1, 3.0)], SCHEMA)
+    expected = fx.fit_effect_tables(df, [("item", "user")], lams=(0.0, 2.0), mu=3.0)
+    want = sorted(tuple(r) for r in fx.predict(test, expected, ("item", "user"), slot=1).collect())
+    monkeypatch.setattr(fx, "DEFAULT_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(fx, "HOT_KEY_SHARE", 2)
+    split = fx.fit_effect_tables(df, [("item", "user")], lams=(0.0, 2.0), mu=3.0)
+    assert _effects(split, ("item", "user"), 1) == pytest.approx(_effects(expected, ("item", "user"), 1))
+    got = sorted(tuple(r) for r in fx.predict(test, split, ("item", "user"), slot=1).collect())
+    expected_preds = {r[:3]: r[3] for r in want}
+    got_preds = {r[:3]: r[3] for r in got}
+    assert got_preds.keys() == expected_preds.keys()
+    for k, v in expected_preds.items():
+        assert (v is None and got_preds[k] is None) or got_preds[k] == pytest.approx(v)
+    assert got_preds[(77, 1, 3.0)] is None
