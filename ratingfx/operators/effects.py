@@ -24,7 +24,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingfx.runtime import DEFAULT_BROADCAST_BYTES, materialize
+from ratingfx.runtime import DEFAULT_BROADCAST_BYTES, counted_lookup, materialize
 
 # Effect name -> key column.
 EFFECT_KEYS = {"item": "item_id", "user": "user_id", "week": "week", "genre": "genres"}
@@ -88,32 +88,17 @@ class EffectTables:
 def _lookup(df: DataFrame, fitted: "EffectTables", path: Path, alias: str) -> DataFrame:
     """Left-join one effect table to ``df`` by its key, as array column ``alias``.
 
-    A table within the broadcast bound (counted, not estimated) is broadcast.
-    A larger one (users at scale) is split by the per-key row counts ``n`` it
-    already holds: keys with at least ``1 / HOT_KEY_SHARE`` of the fitted rows
-    - at most that many keys, so a proven bound - are broadcast, and only rows
-    with other keys take the shuffle join. A hot user never lands in one task.
+    The table is broadcast when its counted size allows; a larger one (users at
+    scale) is split by its per-key row counts ``n`` so that only cold keys are
+    shuffled (see ``ratingfx.runtime.counted_lookup``).
     """
     key = EFFECT_KEYS[path[-1]]
-    table = fitted.tables[path]
-    row_bytes = 48 + 8 * len(fitted.lams)
-
-    def cond(left: DataFrame, right: DataFrame) -> Column:
-        return left[key].eqNullSafe(right["_k"]) if key in NULLABLE_KEYS else left[key] == right["_k"]
-
-    def side(t: DataFrame) -> DataFrame:
-        return t.select(F.col(key).alias("_k"), F.col("eff").alias(alias))
-
-    if fitted.row_count(path) * row_bytes <= DEFAULT_BROADCAST_BYTES:
-        t = F.broadcast(side(table))
-        return df.join(t, cond(df, t), "left").drop("_k")
-    hot_n = max(1, -(-fitted.fitted_rows(path) // HOT_KEY_SHARE))
-    hot = F.broadcast(side(table.where(F.col("n") >= hot_n)))
-    cold = side(table.where(F.col("n") < hot_n))
-    first = df.join(hot, cond(df, hot), "left").drop("_k")
-    matched = first.where(F.col(alias).isNotNull())
-    rest = first.where(F.col(alias).isNull()).drop(alias)
-    return matched.unionByName(rest.join(cold, cond(rest, cold), "left").drop("_k"))
+    table = fitted.tables[path].select(key, "n", F.col("eff").alias(alias))
+    return counted_lookup(
+        df, table, key, [alias], rows=fitted.row_count(path), fact_rows=fitted.fitted_rows(path),
+        row_bytes=48 + 8 * len(fitted.lams), null_safe=key in NULLABLE_KEYS,
+        max_bytes=DEFAULT_BROADCAST_BYTES, hot_share=HOT_KEY_SHARE,
+    )
 
 
 def _lit(x: float) -> str:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratingfx.runtime import materialize
+from ratingfx.runtime import counted_lookup, materialize
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 ORDER_COLUMNS = ("_h", "user_id", "item_id", "ts", "rating")
@@ -279,13 +279,18 @@ def _share_copies(keyed: DataFrame, boundary_copy: Column, partial: list[Boundar
 def known_keys_flag(rows: DataFrame, reference: DataFrame) -> DataFrame:
     """Add ``covered``: the row's user and film both occur in ``reference``.
 
-    Distinct users and films of the reference side are hash aggregates; the
-    lookups are equi-joins that the planner broadcasts when small and otherwise
-    shuffles with AQE splitting a hot user's partition.
+    Users and films of the reference side are counted (hash aggregates with a
+    map-side step) and materialised; each lookup then broadcasts a small
+    table, or splits a large one by those counts so a hot user is broadcast
+    and only other rows are shuffled.
     """
-    users = reference.select("user_id").distinct().withColumn("_u", F.lit(True))
-    items = reference.select("item_id").distinct().withColumn("_i", F.lit(True))
-    joined = rows.join(users, "user_id", "left").join(items, "item_id", "left")
+    joined = rows
+    for key, flag in (("user_id", "_u"), ("item_id", "_i")):
+        counts = materialize(reference.groupBy(key).agg(F.count(F.lit(1)).alias("n")))
+        stats = counts.agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("facts")).first()
+        table = counts.withColumn(flag, F.lit(True))
+        joined = counted_lookup(joined, table, key, [flag], rows=stats["rows"], fact_rows=stats["facts"] or 0,
+                                row_bytes=32)
     return joined.withColumn("covered", F.col("_u").isNotNull() & F.col("_i").isNotNull()).drop("_u", "_i")
 
 

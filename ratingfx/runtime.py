@@ -80,6 +80,41 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# A key holding at least 1/HOT_KEY_SHARE of the rows behind a lookup table is
+# looked up by broadcast, so at most HOT_KEY_SHARE keys are ever hot.
+HOT_KEY_SHARE = 1000
+
+
+def counted_lookup(df: DataFrame, table: DataFrame, key: str, payload: list[str], *, rows: int,
+                   fact_rows: int, row_bytes: int, null_safe: bool = False,
+                   max_bytes: int = DEFAULT_BROADCAST_BYTES, hot_share: int = HOT_KEY_SHARE) -> DataFrame:
+    """Left-join ``payload`` columns of ``table`` to ``df`` on ``key``.
+
+    ``table`` is materialised, has one row per key and a count ``n`` of the
+    fact rows behind each key; ``rows`` is its counted row count and
+    ``fact_rows`` the sum of ``n``. Within ``max_bytes`` the table is broadcast.
+    Otherwise keys with at least ``fact_rows / hot_share`` rows - at most
+    ``hot_share`` keys - are broadcast and only rows with other keys are
+    shuffled, so a hot key never lands in one task.
+    """
+    def side(t: DataFrame) -> DataFrame:
+        return t.select(F.col(key).alias("_k"), *payload)
+
+    def cond(left: DataFrame, right: DataFrame):
+        return left[key].eqNullSafe(right["_k"]) if null_safe else left[key] == right["_k"]
+
+    if rows * row_bytes <= max_bytes:
+        t = F.broadcast(side(table))
+        return df.join(t, cond(df, t), "left").drop("_k")
+    hot_n = max(1, -(-fact_rows // hot_share))
+    hot = F.broadcast(side(table.where(F.col("n") >= hot_n)).withColumn("_hot", F.lit(True)))
+    cold = side(table.where(F.col("n") < hot_n))
+    first = df.join(hot, cond(df, hot), "left").drop("_k")
+    matched = first.where(F.col("_hot").isNotNull()).drop("_hot")
+    rest = first.where(F.col("_hot").isNull()).drop("_hot", *payload)
+    return matched.unionByName(rest.join(cold, cond(rest, cold), "left").drop("_k"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     return df.checkpoint(eager=True)

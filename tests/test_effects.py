@@ -104,7 +104,7 @@ def test_lookup_without_broadcast_splits_hot_keys_and_agrees(spark, monkeypatch)
     expected = fx.fit_effect_tables(df, [("item", "user")], lams=(0.0, 2.0), mu=3.0)
     want = sorted(tuple(r) for r in fx.predict(test, expected, ("item", "user"), slot=1).collect())
     monkeypatch.setattr(fx, "DEFAULT_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(fx, "HOT_KEY_SHARE", 2)
+    monkeypatch.setattr(fx, "HOT_KEY_SHARE", 2)  # user 1 is hot, every film is cold
     split = fx.fit_effect_tables(df, [("item", "user")], lams=(0.0, 2.0), mu=3.0)
     assert _effects(split, ("item", "user"), 1) == pytest.approx(_effects(expected, ("item", "user"), 1))
     got = sorted(tuple(r) for r in fx.predict(test, split, ("item", "user"), slot=1).collect())

@@ -123,3 +123,17 @@ def test_hot_group_of_copies_is_shared_across_partitions(spark, monkeypatch):
     out = splits.stratified_draw(df, 0.5, 9)
     assert out.where("drawn").count() == math.ceil(42 * 0.5)
     assert out.count() == 42
+
+
+def test_coverage_lookup_without_broadcast_agrees(spark, monkeypatch):
+    import ratingfx.runtime as rt
+
+    rows = _rows(800, seed=21)
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("title", F.lit("t")).withColumn("genres", F.lit("g"))
+    want = sorted(tuple(r) for r in splits.holdout_restore(df, 0.1, 1).collect())
+    # Zero broadcast bytes and a low hot share force the split lookup with user 999 hot.
+    monkeypatch.setattr(rt, "DEFAULT_BROADCAST_BYTES", 0)
+    real = rt.counted_lookup
+    monkeypatch.setattr(splits, "counted_lookup", lambda *a, **k: real(*a, **{**k, "max_bytes": 0, "hot_share": 4}))
+    got = sorted(tuple(r) for r in splits.holdout_restore(df, 0.1, 1).collect())
+    assert got == want
