@@ -59,22 +59,23 @@ class EffectTables:
     mu: float
     lams: tuple[float, ...]
     tables: dict[Path, DataFrame] = field(default_factory=dict)
-    rows: dict[Path, int] = field(default_factory=dict)
+    rows: dict[Path, tuple[int, int]] = field(default_factory=dict)
+
+    def _stats(self, path: Path) -> tuple[int, int]:
+        """(rows, fitted rows) of one table, from one small aggregate, counted once."""
+        path = tuple(path)
+        if path not in self.rows:
+            row = self.tables[path].agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("f")).first()
+            self.rows[path] = (int(row["k"]), int(row["f"] or 0))
+        return self.rows[path]
 
     def fitted_rows(self, path: Path) -> int:
         """Rows the table was fitted on (the sum of its per-key counts)."""
-        path = tuple(path)
-        key = ("rows",) + path
-        if key not in self.rows:
-            self.rows[key] = self.tables[path].agg(F.sum("n")).first()[0] or 0
-        return self.rows[key]
+        return self._stats(path)[1]
 
     def row_count(self, path: Path) -> int:
-        """Rows of one table, counted once (tables are materialised, so this is cheap)."""
-        path = tuple(path)
-        if path not in self.rows:
-            self.rows[path] = self.tables[path].count()
-        return self.rows[path]
+        """Rows of one table (tables are materialised, so this is cheap)."""
+        return self._stats(path)[0]
 
     def table(self, path: Path) -> DataFrame:
         return self.tables[tuple(path)]

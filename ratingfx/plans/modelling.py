@@ -54,7 +54,16 @@ def _path_name(scope: str, path: tuple[str, ...]) -> str:
     return f"fit/{scope}/{'-'.join(path)}"
 
 
+# Fitted tables per (session, workspace, scope): committed tables never change,
+# so their DataFrames and counted sizes are kept for the life of the session.
+_FITTED: dict[tuple, fx.EffectTables] = {}
+
+
 def _stored_tables(ws: Workspace, scope: str, orders, lams, mu) -> fx.EffectTables:
+    cache_key = (id(ws.spark), ws.root, scope, tuple(lams), mu)
+    if cache_key in _FITTED:
+        return _FITTED[cache_key]
+
     def persist(df: DataFrame, path):
         return ws.store.write(df, _path_name(scope, path))
 
@@ -63,9 +72,11 @@ def _stored_tables(ws: Workspace, scope: str, orders, lams, mu) -> fx.EffectTabl
         fitted = fx.EffectTables(mu=mu, lams=tuple(lams))
         for p in paths:
             fitted.tables[p] = ws.store.read(_path_name(scope, p))
-        return fitted
-    return fx.fit_effect_tables(prepare.train_rows(ws) if scope == "train" else prepare.dev_rows(ws),
-                                list(orders), lams=lams, mu=mu, persist=persist)
+    else:
+        rows = prepare.train_rows(ws) if scope == "train" else prepare.dev_rows(ws)
+        fitted = fx.fit_effect_tables(rows, list(orders), lams=lams, mu=mu, persist=persist)
+    _FITTED[cache_key] = fitted
+    return fitted
 
 
 def train_mean(ws: Workspace) -> float:
