@@ -171,13 +171,6 @@ def prediction(fitted: EffectTables, order: Path, slot: int, on_unseen: str = "n
     return pred
 
 
-def unscored(order: Path) -> Column:
-    cond = F.lit(False)
-    for path in prefixes(tuple(order)):
-        cond = cond | F.col(_alias(path)).isNull()
-    return cond
-
-
 def predict(rows: DataFrame, fitted: EffectTables, order: Path, slot: int = 0,
             on_unseen: str = "null", output: str = "pred") -> DataFrame:
     """Add a prediction column to ``rows`` under the model ``order`` at ``slot``."""
@@ -187,11 +180,6 @@ def predict(rows: DataFrame, fitted: EffectTables, order: Path, slot: int = 0,
     return out.drop(*[_alias(p) for p in paths])
 
 
-def rmse_column(sse: Column, n: Column, n_unscored: Column) -> Column:
-    """Root mean squared error, null when any row is unscored or there are none."""
-    return F.when((n_unscored == 0) & (n > 0), F.sqrt(sse / n.cast("double")))
-
-
 def _prediction_sql(fitted: EffectTables, order: Path, slot: int) -> str:
     return _lit(fitted.mu) + "".join(f" + {_alias(p)}[{slot}]" for p in prefixes(tuple(order)))
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratingfx.operators import effects as fx
 from ratingfx.plans import prepare
@@ -47,7 +46,6 @@ TARGET_RMSE = 0.86490
 # Relative tolerance within which two curve errors count as a tie.
 TIE_TOLERANCE = 1e-12
 
-MODEL_SCHEMA = "method string, lam double, rmse double, n bigint, n_unscored bigint"
 
 
 def _path_name(scope: str, path: tuple[str, ...]) -> str:

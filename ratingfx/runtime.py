@@ -54,18 +54,6 @@ def workspace_path(spark: SparkSession, *parts: str) -> str:
     return f"{checkpoint_root(spark)}/ratingfx/{_DIGEST}-{key}"
 
 
-def broadcast_if_small(df: DataFrame, row_bytes: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Hint a broadcast only after counting the rows of ``df``.
-
-    ``df`` should be materialised (checkpointed or a written table), so that the
-    bounded count is cheap. Above the bound the plain DataFrame is returned and
-    the planner picks a shuffle join.
-    """
-    limit_rows = max(1, max_bytes // max(1, row_bytes))
-    n = df.limit(limit_rows + 1).count()
-    return F.broadcast(df) if n <= limit_rows else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give a small input at least one partition per core.
 
