@@ -83,9 +83,8 @@ class Boundary:
     """The last drawn key of one stratum and how many of its copies are drawn."""
 
     stratum: int
-    need: int
-    key: tuple | None  # (_h, user_id, item_id, ts, rating)
-    take: int
+    key: tuple  # (_h, user_id, item_id, ts, rating)
+    take: int  # copies of the key to draw, or -1 for all of them
 
 
 def _key_struct(values: tuple) -> Column:
@@ -145,7 +144,7 @@ def _rank_directly(keyed: DataFrame, groups: dict[int, tuple[list, int]], digits
     out = {}
     for r in rows:
         take = r["need_in"] - (r["cum"] - r["c"])
-        out[r["stratum"]] = Boundary(r["stratum"], 0, tuple(r[c] for c in ORDER_COLUMNS),
+        out[r["stratum"]] = Boundary(r["stratum"], tuple(r[c] for c in ORDER_COLUMNS),
                                      int(take) if take < r["c"] else -1)
     return out
 
@@ -189,10 +188,10 @@ def _boundaries(keyed: DataFrame, p: float) -> list[Boundary]:
                  if s not in take_all and s not in copies and g[2] <= RANK_DIRECT_MAX}
         if take_all:
             for s, key in _last_keys(keyed, take_all, digits).items():
-                found[s] = Boundary(s, 0, key, -1)
+                found[s] = Boundary(s, key, -1)
         if copies:
             for s, key in _last_keys(keyed, {s: g[0] for s, g in copies.items()}, digits).items():
-                found[s] = Boundary(s, 0, key, int(copies[s][1]))
+                found[s] = Boundary(s, key, int(copies[s][1]))
         if small:
             found.update(_rank_directly(keyed, small, digits))
         deeper = {s: g for s, g in open_groups.items() if s not in take_all and s not in copies and s not in small}
