@@ -217,19 +217,25 @@ def _boundaries(keyed: DataFrame, p: float) -> list[Boundary]:
 
 
 def stratified_draw(df: DataFrame, p: float, seed: int, breaks: list[float] | None = None,
-                    column: str = "rating") -> DataFrame:
+                    column: str = "rating", hash_column: str | None = None) -> DataFrame:
     """Add ``stratum`` (int) and ``drawn`` (boolean) to every row of ``df``.
 
     ``df`` is scanned by the quantile and once more to hash the rows; the
     hashed rows are checkpointed and serve the boundary search and the
-    labelling pass.
+    labelling pass. When ``df`` is a written table that already holds
+    ``row_hash(seed)`` in ``hash_column``, that column is used and nothing is
+    checkpointed.
     """
     if breaks is None:
         breaks = quantile_breaks(df, column)
-    # The hash is computed once: every later pass reads it from the checkpoint.
-    keyed = materialize(
-        df.withColumn("stratum", stratum_of(F.col(column), breaks)).withColumn("_h", row_hash(seed))
-    )
+    if hash_column is not None:
+        keyed = df.withColumn("stratum", stratum_of(F.col(column), breaks)).withColumnRenamed(hash_column, "_h")
+        df = df.drop(hash_column)
+    else:
+        # The hash is computed once: every later pass reads it from the checkpoint.
+        keyed = materialize(
+            df.withColumn("stratum", stratum_of(F.col(column), breaks)).withColumn("_h", row_hash(seed))
+        )
     bounds = _boundaries(keyed, p)
     row = _row_struct()
     drawn = F.lit(False)
@@ -310,12 +316,15 @@ def holdout_restore(df: DataFrame, p: float = 0.1, seed: int = 1) -> DataFrame:
     )
 
 
-def holdout_drop(df: DataFrame, p: float = 0.2, seed: int = 2) -> DataFrame:
-    """Label rows 'train', 'test' or 'dropped'; drawn rows with unknown keys are dropped."""
-    flagged = stratified_draw(df, p, seed)
+def holdout_drop(df: DataFrame, p: float = 0.2, seed: int = 2, hash_column: str | None = None) -> DataFrame:
+    """Label rows 'train', 'test' or 'dropped'; drawn rows with unknown keys are dropped.
+
+    ``hash_column`` names a column of ``df`` already holding ``row_hash(seed)``.
+    """
+    flagged = stratified_draw(df, p, seed, hash_column=hash_column)
     train = flagged.where(~F.col("drawn"))
     drawn = known_keys_flag(flagged.where(F.col("drawn")), train)
-    out_cols = list(df.columns)
+    out_cols = [c for c in df.columns if c != hash_column]
     labelled_drawn = drawn.withColumn(
         "split", F.when(F.col("covered"), F.lit("test")).otherwise(F.lit("dropped"))
     )

@@ -48,14 +48,19 @@ def enriched_ratings(ws: Workspace) -> DataFrame:
     return checked_ratings(ws).where(F.col("status") == "valid").select(*enrich.ENRICHED_COLUMNS)
 
 
-def outer_split(ws: Workspace) -> DataFrame:
-    """Enriched rows labelled 'dev' or 'validation'."""
+def _outer_table(ws: Workspace) -> DataFrame:
+    """The outer labels, written with the inner draw's row hash so it is computed once."""
     if not ws.store.has("outer"):
         labelled = splits.holdout_restore(enriched_ratings(ws), OUTER_SHARE, OUTER_SEED)
-        ws.store.write(labelled, "outer")
+        ws.store.write(labelled.withColumn("_h_inner", splits.row_hash(INNER_SEED)), "outer")
     return ws.store.read("outer")
 
 
+def outer_split(ws: Workspace) -> DataFrame:
+    """Enriched rows labelled 'dev' or 'validation'."""
+    return _outer_table(ws).drop("_h_inner")
+
+
 def labelled_splits(ws: Workspace) -> DataFrame:
     """Valid enriched rows labelled 'validation', 'train', 'test' or 'dropped'.
 
@@ -63,10 +68,10 @@ def labelled_splits(ws: Workspace) -> DataFrame:
     partition pruning.
     """
     if not ws.store.has("splits"):
-        outer = outer_split(ws)
+        outer = _outer_table(ws)
         dev = outer.where(F.col("split") == "dev").drop("split")
-        inner = splits.holdout_drop(dev, INNER_SHARE, INNER_SEED)
-        labelled = outer.where(F.col("split") == "validation").unionByName(inner)
+        inner = splits.holdout_drop(dev, INNER_SHARE, INNER_SEED, hash_column="_h_inner")
+        labelled = outer.where(F.col("split") == "validation").drop("_h_inner").unionByName(inner)
         ws.store.write(labelled, "splits", partition_by=["split"])
     return ws.store.read("splits")
 
