@@ -275,17 +275,17 @@ def _share_copies(keyed: DataFrame, boundary_copy: Column, partial: list[Boundar
     return shared.withColumn("drawn", F.col("_idx") < F.coalesce(F.col("_allow"), F.lit(0))).select(*columns, "drawn")
 
 
-def known_keys_flag(rows: DataFrame, reference: DataFrame) -> DataFrame:
-    """Add ``covered``: the row's user and film both occur in ``reference``.
+def known_keys_flag(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Add ``covered``: the row's user and film both occur in ``training``.
 
-    Users and films of the reference side are counted (hash aggregates with a
+    Users and films of the training side are counted (hash aggregates with a
     map-side step) and materialised; each lookup then broadcasts a small
     table, or splits a large one by those counts so a hot user is broadcast
     and only other rows are shuffled.
     """
     joined = rows
     for key, flag in (("user_id", "_u"), ("item_id", "_i")):
-        counts = materialize(reference.groupBy(key).agg(F.count(F.lit(1)).alias("n")))
+        counts = materialize(training.groupBy(key).agg(F.count(F.lit(1)).alias("n")))
         stats = counts.agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("facts")).first()
         table = counts.withColumn(flag, F.lit(True))
         joined = counted_lookup(joined, table, key, [flag], rows=stats["rows"], fact_rows=stats["facts"] or 0,

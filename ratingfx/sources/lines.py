@@ -27,7 +27,7 @@ PARSED_RATING_COLUMNS = ("file_name", "line_no", "user_id", "item_id", "rating",
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add ``user_id, item_id, rating, ts`` and ``reason`` (null for a valid line).
 
-    The parse runs in stages (split, trim, type, judge) so that each line is
+    The parse runs in stages (split, trim, type, check) so that each line is
     split once; the optimizer keeps the stages apart rather than repeating the
     regular-expression split inside every branch of the checks.
     """
