@@ -43,3 +43,14 @@ def test_sweep_has_no_python_and_job_count_does_not_grow_with_grid(spark):
         counts.append(len(sc.statusTracker().getJobIdsForGroup(group)))
     sc.setJobGroup("", "")
     assert counts[0] == counts[1]
+
+
+def test_catalogue_is_broadcast_without_a_shuffle_first(spark):
+    from ratingfx.operators.enrich import enrich_ratings
+
+    ws = Workspace(spark, data_dir("sf0.001"))
+    plan = _plan(enrich_ratings(prepare.valid_ratings(ws), ws.table("films")))
+    assert "BroadcastHashJoin" in plan
+    catalogue_side = plan[plan.index("BroadcastExchange"):]
+    assert "RoundRobinPartitioning" not in catalogue_side
+    assert "PartitionFilters: [isnotnull(status" in plan
