@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingfx.llm.batches import runs, slices
@@ -234,15 +234,15 @@ def _confirmed(rows: DataFrame, words: int, percent: int) -> DataFrame:
     return sorted_rows.mapInArrow(_confirm(words, percent), _LINKS)
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
-                    block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """``(row_key, doc_id, n_shingles, component_id, kept)`` for each row of ``docs(doc_id, text)``.
+def _text_key() -> Column:
+    return F.md5(F.coalesce("text", F.lit("")))
 
-    Texts whose shingle sets overlap by at least ``percent`` of their union are linked;
-    ``component_id`` is the least doc_id reachable by links and ``kept`` marks the row
-    that has it. Rows without words are linked with nothing and kept. A null doc_id
-    stays null; its row is represented by the least other id of its group, and it is
-    kept if the group has none. Of repeated rows with the least id, all are marked.
+
+def linked_groups(docs: DataFrame, words: int, percent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """``(row_key, doc_id, n_shingles, group)`` for each row of ``docs(doc_id, text)``.
+
+    Texts whose shingle sets overlap by at least ``percent`` of their union are linked, and
+    rows that links connect have the same ``group``. It is null for rows without words.
     ``row_key`` is a digest of the text.
 
     Equal sets are one node from the start, so copies never form pairs. Groups whose
@@ -250,7 +250,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     block; members that this leaves apart are then held against every block.
     """
     spark = docs.sparkSession
-    keyed = docs.select(F.md5(F.coalesce("text", F.lit(""))).alias("row_key"), F.col("doc_id").cast("long"), "text")
+    keyed = docs.select(_text_key().alias("row_key"), F.col("doc_id").cast("long"), "text")
     path = f"{checkpoint_root(spark)}/near-duplicates/{spark.sql('select uuid()').first()[0]}"
     keyed.mapInArrow(_profiles(words), "row_key string, doc_id long, n_shingles long, set_key string, "
                                        "bands array<long>, bits binary").write.parquet(path)
@@ -279,14 +279,39 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
         links = links.unionByName(_between_blocks(texts.where("blocks > 1"), links, every, named, words, percent))
     exact = components(links)
 
-    grouped = profiles.join(exact.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+    return profiles.join(exact.withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "row_key", "doc_id", "n_shingles", F.coalesce("root", "set_key").alias("group"))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs(doc_id, text)``.
+
+    ``component_id`` is the least doc_id reachable by links and ``kept`` marks the row that
+    has it. Rows without words are linked with nothing and kept. A null doc_id stays null;
+    its row is represented by the least other id of its group, and it is kept if the group
+    has none. Of repeated rows with the least id, all are marked.
+    """
+    grouped = linked_groups(docs, words, percent)
     least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "group", "left").select(
-        "row_key", "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"),
+        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("least", "doc_id"), F.col("least").isNull()).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, that with the least doc_id.
+
+    Rows without words all stay. A null doc_id comes last. Rows that repeat both doc_id and
+    text are one document and stay or go together.
+    """
+    grouped = linked_groups(docs, words, percent).where("group is not null")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
+    first = grouped.groupBy("group").agg(F.min(place).alias("first"))
+    removed = grouped.join(first, "group").where(place != F.col("first")).select("row_key", F.col("doc_id").alias("_id")).distinct()
+    keyed = docs.withColumn("_text_key", _text_key())
+    return keyed.join(removed, (keyed._text_key == removed.row_key) & keyed.doc_id.eqNullSafe(removed._id), "left_anti").drop("_text_key")
+
+
 def _between_blocks(texts: DataFrame, links: DataFrame, every, named, words: int, percent: int) -> DataFrame:
     """Links of the members outside the largest component of their group, against all blocks."""
     labelled = texts.join(components(links).withColumnRenamed("root", "part"), texts.set_key == F.col("node"), "left")
@@ -301,4 +326,4 @@ def _between_blocks(texts: DataFrame, links: DataFrame, every, named, words: int
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table on two-word shingles."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return near_duplicates(docs, words=2).drop("row_key")
+    return near_duplicates(docs, words=2)
