@@ -26,6 +26,7 @@ from ratingfx.runtime import checkpoint_root, materialize
 
 SPLIT_BYTES = 16 * 1024 * 1024
 FILE_BYTES = 1024 * 1024 * 1024
+MOST_TASKS = 20_000
 # Shorter payloads are stored again rather than referred to.
 REVISIT_BYTES = 1000
 
@@ -206,9 +207,11 @@ def read_archives(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES,
     """
     starts = F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes))
     splits = files.select("name", "bytes", F.explode(starts).alias("start"), F.lit(split_bytes).alias("length"))
+    # The list is tiny, so without a number Spark would hand all ranges to one task.
+    tasks = max(1, min(splits.count(), MOST_TASKS))
     columns = [f for f in _RECORD.names if payload or f != "payload"]
     types = {"page_id": "long", "payload_bytes": "long", "refers_to": "long", "payload": "binary"}
-    return splits.repartition("name", "start").mapInArrow(_read(folder, columns), ", ".join(f"{c} {types.get(c, 'string')}" for c in columns))
+    return splits.repartition(tasks, "name", "start").mapInArrow(_read(folder, columns), ", ".join(f"{c} {types.get(c, 'string')}" for c in columns))
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
