@@ -76,11 +76,13 @@ def _cut(size: int, overlap: int):
         for part in slices(batches, 16):
             for row, doc_id, text in zip(*(part.column(c).to_pylist() for c in ("row", "doc_id", "text"))):
                 spans = chunks(text, size, overlap)
+                ends = [0, *(b for _, b in spans)]
                 for first in range(0, len(spans), 64):
                     some = spans[first : first + 64]
                     yield pa.RecordBatch.from_pydict({
                         "row": [row] * len(some), "doc_id": pa.array([doc_id] * len(some), pa.int64()),
                         "piece": list(range(first, first + len(some))), "start": [a for a, _ in some],
+                        "shared": ends[first : first + len(some)],
                         "text": [text[a:b] for a, b in some]})
 
     return run
@@ -90,10 +92,10 @@ def _pretokenise(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 16):
             heads, tails = [], []
-            for start, text in zip(part.column("start").to_pylist(), part.column("text").to_pylist()):
+            for start, shared, text in zip(*(part.column(c).to_pylist() for c in ("start", "shared", "text"))):
                 ends = np.array(boundaries(text, start), dtype=np.int64)
-                # The next chunk starts ``size`` further on, and its overlap with this one is this tail.
-                heads.append(ends[ends < start + size])
+                # The previous chunk reaches up to ``shared``; the next one starts ``size`` further on.
+                heads.append(ends[ends < shared])
                 tails.append(ends[ends > start + size])
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, pa.array(heads, pa.list_(pa.int64())), pa.array(tails, pa.list_(pa.int64()))],
@@ -150,9 +152,9 @@ def encode(docs: DataFrame, ranks: bytes | None = None, chunk: int = CHUNK_CHARS
     whole = rows.where(F.coalesce(F.length("text"), F.lit(0)) <= chunk).mapInArrow(
         _encode(shared), f"{_KEY_DDL}, tokens array<int>")
     cut = rows.where(F.length("text") > chunk).mapInArrow(
-        _cut(chunk, overlap), f"{_KEY_DDL}, piece long, start long, text string")
+        _cut(chunk, overlap), f"{_KEY_DDL}, piece long, start long, shared long, text string")
     found = cut.repartition("row", "piece").mapInArrow(
-        _pretokenise(chunk), f"{_KEY_DDL}, piece long, start long, text string, head array<long>, tail array<long>")
+        _pretokenise(chunk), f"{_KEY_DDL}, piece long, start long, shared long, text string, head array<long>, tail array<long>")
     pieces = found.repartition("row").sortWithinPartitions("row", "piece").mapInArrow(
         _stitch, f"{_KEY_DDL}, piece long, text string")
     coded = pieces.repartition("row", "piece").mapInArrow(_encode(shared), f"{_KEY_DDL}, piece long, tokens array<int>")
