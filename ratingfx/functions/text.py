@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal integer with an optional minus sign.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 # A plain decimal number: digits with an optional fractional part.
-DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[0-9]+(\.[0-9]+)?\z"
 BYTE_ORDER_MARK = "\ufeff"
 
 

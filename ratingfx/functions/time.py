@@ -17,9 +17,16 @@ HALF_WEEK = 302400
 FIRST_SUNDAY = 259200
 
 
+# Epoch seconds of the years 1 to 9999, which timestamps can show, less a week at the end.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799 - SECONDS_PER_WEEK
+
+
 def utc_instant(ts: Column) -> Column:
-    """Epoch seconds to a timestamp (an instant, shown in the session zone)."""
-    return F.timestamp_seconds(ts)
+    """Epoch seconds to a timestamp (an instant, shown in the session zone).
+
+    Null when ``ts`` is outside the years 1 to 9999, such as milliseconds taken for seconds.
+    """
+    return F.when(ts.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(ts))
 
 
 def nearest_week_seconds(ts: Column) -> Column:
@@ -29,5 +36,5 @@ def nearest_week_seconds(ts: Column) -> Column:
 
 
 def nearest_week(ts: Column) -> Column:
-    """The nearest Sunday 00:00 UTC as a timestamp."""
-    return F.timestamp_seconds(nearest_week_seconds(ts))
+    """The nearest Sunday 00:00 UTC as a timestamp; null outside the years 1 to 9999."""
+    return F.when(ts.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(nearest_week_seconds(ts)))

@@ -70,7 +70,8 @@ def group_stats(df: DataFrame, key: str = "genres", min_n: int | None = None) ->
 
     ``se`` is the sample standard deviation over ``sqrt(n)`` (null at n = 1),
     ``lo``/``hi`` are ``avg -/+ 2 se``. ``position`` ranks by ascending mean,
-    ties by key with nulls first, among the groups kept by ``min_n``.
+    ties by key with nulls first, among the groups kept by ``min_n``. Sums of half
+    stars are exact, so equal means are equal numbers.
     """
     stats = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg"), F.stddev_samp("rating").alias("_sd")
@@ -79,7 +80,7 @@ def group_stats(df: DataFrame, key: str = "genres", min_n: int | None = None) ->
         stats = stats.where(F.col("n") >= min_n)
     se = F.when(F.col("n") > 1, F.col("_sd") / F.sqrt(F.col("n").cast("double")))
     stats = stats.withColumn("se", se)
-    order = Window.orderBy(F.round("avg", SORT_DIGITS), F.asc_nulls_first(key))
+    order = Window.orderBy("avg", F.asc_nulls_first(key))
     return stats.select(
         key, F.col("n").cast("long").alias("n"), "avg", "se",
         (F.col("avg") - 2 * F.col("se")).alias("lo"), (F.col("avg") + 2 * F.col("se")).alias("hi"),

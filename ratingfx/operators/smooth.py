@@ -8,7 +8,7 @@ The fit at ``x0`` is linear in the responses, ``l(x0) . y``. The band uses
 ``l(x_i)``, and ``se(x0) = s |l(x0)|``.
 
 The points are a small summary table (here one row per week, bounded by the
-calendar), so they are broadcast after a size check; the evaluation points,
+calendar), so they are broadcast; the evaluation points,
 ``grid`` of them plus one per data point for the trace terms, are spread over
 tasks and solved with numpy in Arrow batches.
 """
@@ -21,8 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest number of points broadcast to the tasks.
-MAX_POINTS = 200_000
 MIN_POINTS = 5
 Z_95 = 1.96
 
@@ -42,17 +40,17 @@ def loess_band(points: DataFrame, x: str, y: str, span: float = 0.75, grid: int
                z: float = Z_95) -> DataFrame:
     """``(k, x, fit, lo, hi)`` at ``grid`` equally spaced points from min to max ``x``.
 
-    Returns no rows with fewer than five points.
+    Returns no rows with fewer than five points. Where too few points carry weight for
+    a quadratic, the least-squares fit of minimum norm is taken. ``lo`` and ``hi`` are
+    null when the points leave no degrees of freedom for the variance.
     """
     spark = points.sparkSession
     pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) \
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    m = pts.limit(MAX_POINTS + 1).count()
+    rows = pts.orderBy("x").collect()
+    m = len(rows)
     if m < MIN_POINTS:
         return spark.createDataFrame([], TREND_SCHEMA)
-    if m > MAX_POINTS:
-        raise ValueError(f"loess_band takes at most {MAX_POINTS} points, got more")
-    rows = pts.orderBy("x").collect()
     xs = np.array([r["x"] for r in rows], dtype=float)
     ys = np.array([r["y"] for r in rows], dtype=float)
     q = max(1, int(np.floor(span * m)))
@@ -69,10 +67,8 @@ def loess_band(points: DataFrame, x: str, y: str, span: float = 0.75, grid: int
         u = np.clip(1.0 - (dist / d) ** 3, 0.0, None) ** 3
         t = (xs_ - x0) / d
         design = np.vstack([np.ones_like(t), t, t * t])
-        weighted = design * u
-        gram = weighted @ design.T
-        row0 = np.linalg.solve(gram, np.array([1.0, 0.0, 0.0]))
-        return row0 @ weighted
+        root = np.sqrt(u)
+        return np.linalg.pinv((design * root).T, rcond=1e-10)[0] * root
 
     def evaluate(batches):
         xs_, ys_, q_ = shared.value
@@ -105,8 +101,8 @@ def loess_band(points: DataFrame, x: str, y: str, span: float = 0.75, grid: int
         F.sum("lnorm2").alias("trll"),
     ).first()
     dof = m - 2 * terms["tr"] + terms["trll"]
-    s = float(np.sqrt(terms["rss"] / dof)) if dof > 0 else float("nan")
-    se = F.lit(s) * F.sqrt("lnorm2")
+    s = float(np.sqrt(terms["rss"] / dof)) if dof > 1e-9 else None
+    se = F.lit(s).cast("double") * F.sqrt("lnorm2")
     return evals.where(F.col("kind") == 0).select(
         F.col("idx").cast("int").alias("k"), F.col("x0").alias("x"), "fit",
         (F.col("fit") - F.lit(z) * se).alias("lo"), (F.col("fit") + F.lit(z) * se).alias("hi"),

@@ -52,13 +52,13 @@ def _path_name(scope: str, path: tuple[str, ...]) -> str:
     return f"fit/{scope}/{'-'.join(path)}"
 
 
-# Fitted tables per (session, workspace, scope): committed tables never change,
+# Fitted tables per (application, workspace, scope): committed tables never change,
 # so their DataFrames and counted sizes are kept for the life of the session.
 _FITTED: dict[tuple, fx.EffectTables] = {}
 
 
 def _stored_tables(ws: Workspace, scope: str, orders, lams, mu) -> fx.EffectTables:
-    cache_key = (id(ws.spark), ws.root, scope, tuple(lams), mu)
+    cache_key = (ws.spark.sparkContext.applicationId, ws.root, scope, tuple(lams), mu)
     if cache_key in _FITTED:
         return _FITTED[cache_key]
 

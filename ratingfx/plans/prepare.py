@@ -38,11 +38,6 @@ def valid_ratings(ws: Workspace) -> DataFrame:
     return checked_ratings(ws).where(F.col("status") == "valid").select(*RATING_COLUMNS)
 
 
-def quarantine(ws: Workspace) -> DataFrame:
-    """Invalid ratings, unchanged."""
-    return checked_ratings(ws).where(F.col("status") == "quarantine").select(*RATING_COLUMNS)
-
-
 def enriched_ratings(ws: Workspace) -> DataFrame:
     """Valid ratings with catalogue fields and time keys."""
     return checked_ratings(ws).where(F.col("status") == "valid").select(*enrich.ENRICHED_COLUMNS)
@@ -95,12 +90,14 @@ def validation_rows(ws: Workspace) -> DataFrame:
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid ratings, unchanged and once per occurrence (invalid rows quarantined)."""
-    return valid_ratings(Workspace(spark, data_dir))
+    checked = quality.with_status(Workspace(spark, data_dir).table("ratings"))
+    return checked.where(F.col("status") == "valid").select(*RATING_COLUMNS)
 
 
 def quarantined_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invalid ratings set aside by ``clean_ratings``."""
-    return quarantine(Workspace(spark, data_dir))
+    checked = quality.with_status(Workspace(spark, data_dir).table("ratings"))
+    return checked.where(F.col("status") == "quarantine").select(*RATING_COLUMNS)
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -48,19 +49,27 @@ class TableStore:
         return bytes(data).decode("utf-8")
 
     def _create_text(self, path: str, text: str) -> bool:
-        """Create ``path`` holding ``text``; False when it already exists."""
-        fs = self._fs(path)
-        p = self._path(path)
-        if fs.exists(p):
-            return False
-        try:
-            out = fs.create(p, False)
-        except Exception:
+        """Create ``path`` holding ``text``; False when it already exists.
+
+        The text is written under another name first, so ``path`` is never seen empty.
+        """
+        if self._exists(path):
             return False
+        draft = self._path(f"{path}-{uuid.uuid4().hex}")
+        out = self._fs(path).create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.getFileSystem(self._conf).getUri(), self._conf)
+        never_replace = self.spark.sparkContext._gateway.new_array(getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            files.rename(draft, self._path(path), never_replace)
+        except Py4JJavaError:
+            if not self._exists(path):
+                raise
+            self._fs(path).delete(draft, False)
+            return False
         return True
 
     # -- commits ------------------------------------------------------------

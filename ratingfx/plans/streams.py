@@ -14,7 +14,7 @@ def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating text lines parsed as a stream into typed rows, each line once."""
     ws = Workspace(spark, data_dir)
     valid, _ = jobs.ingest_rating_lines_stream(
-        spark, ws.data_dir, "rating_lines.parquet", ws.store, "stream/ingest", ws.path("stream", "ingest", "_checkpoint")
+        spark, ws.data_dir, "rating_lines.parquet", ws.state, "stream/ingest", ws.state_path("stream", "ingest", "_checkpoint")
     )
     return valid
 
@@ -23,7 +23,7 @@ def stream_weekly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running weekly count and mean of the valid ratings read as a stream."""
     ws = Workspace(spark, data_dir)
     return jobs.running_key_stats(
-        spark, ws.data_dir, "ratings.parquet", "week", ws.store, "stream/weekly", ws.path("stream", "weekly", "_checkpoint")
+        spark, ws.data_dir, "ratings.parquet", "week", ws.state, "stream/weekly", ws.state_path("stream", "weekly", "_checkpoint")
     )
 
 
@@ -31,8 +31,8 @@ def stream_ratings_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count and mean of valid ratings per film over the ratings stream."""
     ws = Workspace(spark, data_dir)
     return jobs.running_key_stats(
-        spark, ws.data_dir, "ratings.parquet", "item_id", ws.store, "stream/per_film",
-        ws.path("stream", "per_film", "_checkpoint"),
+        spark, ws.data_dir, "ratings.parquet", "item_id", ws.state, "stream/per_film",
+        ws.state_path("stream", "per_film", "_checkpoint"),
     )
 
 
@@ -41,7 +41,7 @@ def stream_score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     return jobs.score_ratings_stream(
         spark, ws.data_dir, "ratings.parquet", modelling.final_model(ws), modelling.FULL, ws.table("films"),
-        ws.store, "stream/scores", ws.path("stream", "scores", "_checkpoint"),
+        ws.state, "stream/scores", ws.state_path("stream", "scores", "_checkpoint"),
     )
 
 

@@ -54,6 +54,25 @@ def workspace_path(spark: SparkSession, *parts: str) -> str:
     return f"{checkpoint_root(spark)}/ratingfx/{_DIGEST}-{key}"
 
 
+def state_path(spark: SparkSession, *parts: str) -> str:
+    """Like ``workspace_path``, but the same for every version of the code."""
+    key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/ratingfx/state-{key}"
+
+
+def file_versions(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of all files at ``path``."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not system.exists(place):
+        return ""
+    files, found = system.listFiles(place, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a small input at least one partition per core.
 

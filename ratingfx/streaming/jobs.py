@@ -50,7 +50,14 @@ SCORED_SCHEMA = T.StructType(
 
 def _source(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
             max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """The table ``pattern`` in ``folder`` as a stream of files: a single file, or a folder of part files."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if system.exists(place) and system.getFileStatus(place).isDirectory():
+        folder = f"{folder}/{pattern}"
+    else:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
