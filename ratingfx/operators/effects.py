@@ -90,14 +90,15 @@ def _lookup(df: DataFrame, fitted: "EffectTables", path: Path, alias: str) -> Da
     """Left-join one effect table to ``df`` by its key, as array column ``alias``.
 
     The table is broadcast when its counted size allows; a larger one (users at
-    scale) is split by its per-key row counts ``n`` so that only cold keys are
-    shuffled (see ``ratingfx.runtime.counted_lookup``).
+    scale) is split by its per-key row counts ``n`` so that no hot key lands in
+    one task (see ``ratingfx.runtime.counted_lookup``).
     """
     key = EFFECT_KEYS[path[-1]]
+    others = [k for k in EFFECT_KEYS.values() if k != key and k in df.columns]
     table = fitted.tables[path].select(key, "n", F.col("eff").alias(alias))
     return counted_lookup(
         df, table, key, [alias], rows=fitted.row_count(path), fact_rows=fitted.fitted_rows(path),
-        row_bytes=48 + 8 * len(fitted.lams), null_safe=key in NULLABLE_KEYS,
+        row_bytes=48 + 8 * len(fitted.lams), spread_by=others[:2] or [key], null_safe=key in NULLABLE_KEYS,
         max_bytes=DEFAULT_BROADCAST_BYTES, hot_share=HOT_KEY_SHARE,
     )
 

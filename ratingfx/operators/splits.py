@@ -281,7 +281,7 @@ def known_keys_flag(rows: DataFrame, training: DataFrame) -> DataFrame:
     Users and films of the training side are counted (hash aggregates with a
     map-side step) and materialised; each lookup then broadcasts a small
     table, or splits a large one by those counts so a hot user is broadcast
-    and only other rows are shuffled.
+    and its rows are spread over all tasks.
     """
     joined = rows
     for key, flag in (("user_id", "_u"), ("item_id", "_i")):
@@ -289,7 +289,7 @@ def known_keys_flag(rows: DataFrame, training: DataFrame) -> DataFrame:
         stats = counts.agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("facts")).first()
         table = counts.withColumn(flag, F.lit(True))
         joined = counted_lookup(joined, table, key, [flag], rows=stats["rows"], fact_rows=stats["facts"] or 0,
-                                row_bytes=32)
+                                row_bytes=32, spread_by=["user_id", "item_id"])
     return joined.withColumn("covered", F.col("_u").isNotNull() & F.col("_i").isNotNull()).drop("_u", "_i")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Broadcast a lookup table only when its materialised size is below this bound;
@@ -93,19 +93,20 @@ HOT_KEY_SHARE = 1000
 
 
 def counted_lookup(df: DataFrame, table: DataFrame, key: str, payload: list[str], *, rows: int,
-                   fact_rows: int, row_bytes: int, null_safe: bool = False,
+                   fact_rows: int, row_bytes: int, spread_by: list[str | Column], null_safe: bool = False,
                    max_bytes: int = DEFAULT_BROADCAST_BYTES, hot_share: int = HOT_KEY_SHARE) -> DataFrame:
-    """Left-join ``payload`` columns of ``table`` to ``df`` on ``key``.
+    """Left-join ``payload`` columns of ``table`` to ``df`` on ``key``, reading ``df`` once.
 
     ``table`` is materialised, has one row per key and a count ``n`` of the
     fact rows behind each key; ``rows`` is its counted row count and
     ``fact_rows`` the sum of ``n``. Within ``max_bytes`` the table is broadcast.
     Otherwise keys with at least ``fact_rows / hot_share`` rows - at most
-    ``hot_share`` keys - are broadcast and only rows with other keys are
-    shuffled, so a hot key never lands in one task.
+    ``hot_share`` keys - are broadcast and the other keys are joined with a
+    shuffle. Rows that need no second match are dealt by ``spread_by``, columns
+    that differ between rows of one key, so a hot key never lands in one task.
     """
-    def side(t: DataFrame) -> DataFrame:
-        return t.select(F.col(key).alias("_k"), *payload)
+    def side(t: DataFrame, prefix: str = "") -> DataFrame:
+        return t.select(F.col(key).alias("_k"), *[F.col(c).alias(prefix + c) for c in payload])
 
     def cond(left: DataFrame, right: DataFrame):
         return left[key].eqNullSafe(right["_k"]) if null_safe else left[key] == right["_k"]
@@ -114,12 +115,13 @@ def counted_lookup(df: DataFrame, table: DataFrame, key: str, payload: list[str]
         t = F.broadcast(side(table))
         return df.join(t, cond(df, t), "left").drop("_k")
     hot_n = max(1, -(-fact_rows // hot_share))
-    hot = F.broadcast(side(table.where(F.col("n") >= hot_n)).withColumn("_hot", F.lit(True)))
-    cold = side(table.where(F.col("n") < hot_n))
+    hot = F.broadcast(side(table.where(F.col("n") >= hot_n), "_hot_").withColumn("_hot", F.lit(True)))
+    cold = side(table.where(F.col("n") < hot_n)).withColumn("_home", F.xxhash64("_k"))
     first = df.join(hot, cond(df, hot), "left").drop("_k")
-    matched = first.where(F.col("_hot").isNotNull()).drop("_hot")
-    rest = first.where(F.col("_hot").isNull()).drop("_hot", *payload)
-    return matched.unionByName(rest.join(cold, cond(rest, cold), "left").drop("_k"))
+    settled = F.col("_hot").isNotNull() if null_safe else F.col("_hot").isNotNull() | F.col(key).isNull()
+    first = first.withColumn("_place", F.when(settled, F.xxhash64(*spread_by)).otherwise(F.xxhash64(key)))
+    both = first.join(cold, cond(first, cold) & (first["_place"] == cold["_home"]), "left")
+    return both.select(*df.columns, *[F.coalesce("_hot_" + c, c).alias(c) for c in payload])
 
 
 def materialize(df: DataFrame) -> DataFrame:

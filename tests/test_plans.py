@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from ratingfx.operators import effects as fx
 from ratingfx.plans import prepare
 from ratingfx.plans.context import Workspace
@@ -54,3 +56,36 @@ def test_catalogue_is_broadcast_without_a_shuffle_first(spark):
     catalogue_side = plan[plan.index("BroadcastExchange"):]
     assert "RoundRobinPartitioning" not in catalogue_side
     assert "PartitionFilters: [isnotnull(status" in plan
+
+
+def test_large_lookups_read_their_rows_once(spark, tmp_path, monkeypatch):
+    _rows(spark).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    fitted = fx.fit_effect_tables(rows, [("item", "user")], lams=(0.0, 1.0), mu=3.0)
+    paths = [("item",), ("item", "user")]
+    want = sorted(map(str, fx.with_effects(rows, fitted, paths).collect()))
+    monkeypatch.setattr(fx, "DEFAULT_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(fx, "HOT_KEY_SHARE", 20)
+    joined = fx.with_effects(rows, fitted, paths)
+    assert _plan(joined).count("FileScan parquet") == 1
+    assert sorted(map(str, joined.collect())) == want
+
+
+def test_rows_of_a_hot_key_are_spread_over_tasks(spark):
+    from ratingfx.runtime import counted_lookup
+
+    rows = spark.range(4000).selectExpr("if(id < 3000, 1, id) AS k", "id AS v")
+    table = rows.groupBy("k").count().selectExpr("k", "count AS n", "k * 2 AS double").checkpoint()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = counted_lookup(rows, table, "k", ["double"], rows=1001, fact_rows=4000, row_bytes=32,
+                                spread_by=["v"], max_bytes=0, hot_share=4)
+        assert joined.where("double = k * 2").count() == 4000
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < 1000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
