@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingfx.llm.batches import slices
-from ratingfx.runtime import materialize
+from ratingfx.runtime import counted_lookup, materialize
 
 SLOTS = 1 << 15
 # Labelled texts per language that the trigram model is counted on, at most.
@@ -125,7 +125,7 @@ def _reliability(seen: DataFrame, evidence: str, languages: list[str]) -> Column
 
 def _counts(seen: DataFrame, languages: list[str], *by: str) -> DataFrame:
     return seen.groupBy(*by).agg(F.array(*[
-        F.count(F.when((F.col("_best") == name) & (F.col("_letters") > 0), 1)).cast("double") for name in languages]).alias("_counts"))
+        F.count(F.when((F.col("_best") == name) & (F.col("_letters") > 0), 1)).cast("double") for name in languages]).alias("_counts"), F.count("*").alias("n"))
 
 
 def _smoothed(towards: Column) -> Column:
@@ -150,8 +150,9 @@ def identify(rows: DataFrame, model: TrigramModel, text: Column, declared: Colum
     trigrams; a text without letters is judged by the other evidence alone, and its
     ``text_language`` is null. Columns of ``rows`` with these four names are replaced.
 
-    Texts are read twice, once for the counts and once for the answer, so that no text
-    is shuffled or stored.
+    Texts are read twice, once for the counts and once for the answer, so that none is
+    stored. They are shuffled only where the priors of all hosts are too large to
+    broadcast, and then the rows of frequent hosts are spread over all tasks.
     """
     languages = model.languages
     shared = rows.sparkSession.sparkContext.broadcast(model)
@@ -176,10 +177,16 @@ def identify(rows: DataFrame, model: TrigramModel, text: Column, declared: Colum
     flat = F.array_repeat(F.lit(1.0 / len(languages)), len(languages))
     overall = F.array(*map(F.lit, _counts(seen, languages).select(_smoothed(flat)).first()[0]))
     domains = _counts(seen, languages, "_domain").select("_domain", _smoothed(overall).alias("_of_domain"))
-    hosts = _counts(seen, languages, "_domain", "_host").join(domains, "_domain").select(
-        "_domain", "_host", F.transform(_smoothed(F.col("_of_domain")), lambda p: F.log(p)).alias("_prior"))
-
-    fused = scored(rows.withColumns(evidence)).join(hosts, ["_domain", "_host"]).withColumn("_odds", _plus(
+    sites = materialize(_counts(seen, languages, "_domain", "_host").join(domains, "_domain").select(
+        F.struct("_domain", "_host").alias("_site"), "n", F.transform(_smoothed(F.col("_of_domain")), lambda p: F.log(p)).alias("_prior")))
+    size = sites.agg(F.count("*").alias("rows"), F.coalesce(F.sum("n"), F.lit(0)).alias("facts"), F.coalesce(
+        F.max(F.octet_length("_site._domain") + F.octet_length("_site._host")), F.lit(0)).alias("longest")).first()
+
+    judged = scored(rows.withColumns(evidence)).withColumn("_site", F.struct("_domain", "_host"))
+    fused = counted_lookup(
+        judged, sites, "_site", ["_prior"], rows=size["rows"], fact_rows=size["facts"],
+        row_bytes=96 + size["longest"] + 8 * len(languages), spread_by=[F.col(c).cast("string") for c in rows.columns],
+    ).withColumn("_odds", _plus(
         F.col("_odds"), F.col("_prior"), _reliability(seen, "_declared", languages), _reliability(seen, "_suffix", languages)))
     found = {
         "language": first_of("_odds"),
