@@ -108,7 +108,8 @@ def _lit(x: float) -> str:
     return f"CAST('{float(x)!r}' AS DOUBLE)"
 
 
-def _alias(path: Path) -> str:
+def effect_column(path: Path) -> str:
+    """Name of the column that ``with_effects`` adds for ``path``."""
     return "_e_" + "_".join(path)
 
 
@@ -136,13 +137,13 @@ def fit_effect_tables(rows: DataFrame, orders: list[Path], lams=LAMBDA_GRID, mu:
         joined = base
         earlier = prefixes(path)[:-1]
         for prev in earlier:
-            joined = _lookup(joined, fitted, prev, _alias(prev))
+            joined = _lookup(joined, fitted, prev, effect_column(prev))
         key = EFFECT_KEYS[path[-1]]
         # Wide aggregates are written as SQL text: one expression per slot, each
         # parsed in the JVM, instead of thousands of small Column calls.
         sums = []
         for i, _ in enumerate(lams):
-            resid = "_r" + "".join(f" - {_alias(prev)}[{i}]" for prev in earlier)
+            resid = "_r" + "".join(f" - {effect_column(prev)}[{i}]" for prev in earlier)
             sums.append(F.expr(f"sum({resid}) AS _s{i}"))
         grouped = joined.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
         eff = "array(" + ", ".join(f"_s{i} / (n + {_lit(lam)})" for i, lam in enumerate(lams)) + ") AS eff"
@@ -155,7 +156,7 @@ def with_effects(rows: DataFrame, fitted: EffectTables, paths: list[Path]) -> Da
     """Join the effect arrays of ``paths`` to ``rows`` as ``_e_<path>`` columns."""
     joined = rows
     for path in paths:
-        joined = _lookup(joined, fitted, tuple(path), _alias(tuple(path)))
+        joined = _lookup(joined, fitted, tuple(path), effect_column(tuple(path)))
     return joined
 
 
@@ -167,7 +168,7 @@ def prediction(fitted: EffectTables, order: Path, slot: int, on_unseen: str = "n
     """
     pred: Column = F.lit(fitted.mu)
     for path in prefixes(tuple(order)):
-        e = F.col(_alias(path))[slot]
+        e = F.col(effect_column(path))[slot]
         pred = pred + (F.coalesce(e, F.lit(0.0)) if on_unseen == "zero" else e)
     return pred
 
@@ -178,15 +179,15 @@ def predict(rows: DataFrame, fitted: EffectTables, order: Path, slot: int = 0,
     paths = prefixes(tuple(order))
     joined = with_effects(rows, fitted, paths)
     out = joined.withColumn(output, prediction(fitted, order, slot, on_unseen))
-    return out.drop(*[_alias(p) for p in paths])
+    return out.drop(*[effect_column(p) for p in paths])
 
 
 def _prediction_sql(fitted: EffectTables, order: Path, slot: int) -> str:
-    return _lit(fitted.mu) + "".join(f" + {_alias(p)}[{slot}]" for p in prefixes(tuple(order)))
+    return _lit(fitted.mu) + "".join(f" + {effect_column(p)}[{slot}]" for p in prefixes(tuple(order)))
 
 
 def _unscored_sql(order: Path) -> str:
-    return " OR ".join(f"{_alias(p)} IS NULL" for p in prefixes(tuple(order)))
+    return " OR ".join(f"{effect_column(p)} IS NULL" for p in prefixes(tuple(order)))
 
 
 def score_models(rows: DataFrame, fitted: EffectTables, models: dict[str, Path],
@@ -209,12 +210,12 @@ def score_models(rows: DataFrame, fitted: EffectTables, models: dict[str, Path],
     joined = with_effects(rows.withColumnRenamed(rating, "_y"), fitted, paths)
     slots = len(fitted.lams)
     exploded = joined.select(
-        "_y", *[_alias(p) for p in paths], F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("_s")
+        "_y", *[effect_column(p) for p in paths], F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("_s")
     )
     mu = _lit(fitted.mu)
     aggs = [F.expr("count(1) AS n"), F.expr(f"sum(CASE WHEN _s = 0 THEN (_y - {mu}) * (_y - {mu}) END) AS sse_mean")]
     for name, order in models.items():
-        pred = mu + "".join(f" + {_alias(p)}[_s]" for p in prefixes(tuple(order)))
+        pred = mu + "".join(f" + {effect_column(p)}[_s]" for p in prefixes(tuple(order)))
         aggs.append(F.expr(f"sum(CAST(({_unscored_sql(order)}) AS BIGINT)) AS u_{name}"))
         aggs.append(F.expr(f"sum((_y - ({pred})) * (_y - ({pred}))) AS s_{name}"))
     per_slot = exploded.groupBy("_s").agg(*aggs)

@@ -57,15 +57,19 @@ def _path_name(scope: str, path: tuple[str, ...]) -> str:
 _FITTED: dict[tuple, fx.EffectTables] = {}
 
 
-def _stored_tables(ws: Workspace, scope: str, orders, lams, mu) -> fx.EffectTables:
-    cache_key = (ws.spark.sparkContext.applicationId, ws.root, scope, tuple(lams), mu)
+def stored_tables(ws: Workspace, scope: str, orders, lams, mu) -> fx.EffectTables:
+    """Effect tables of ``orders``, fitted on train for scope 'train' and else on dev.
+
+    A scope always goes with the same penalties; its tables are fitted and written once.
+    """
+    paths = {p for o in orders for p in fx.prefixes(tuple(o))}
+    cache_key = (ws.spark.sparkContext.applicationId, ws.root, scope, frozenset(paths), tuple(lams), mu)
     if cache_key in _FITTED:
         return _FITTED[cache_key]
 
     def persist(df: DataFrame, path):
         return ws.store.write(df, _path_name(scope, path))
 
-    paths = {p for o in orders for p in fx.prefixes(tuple(o))}
     if all(ws.store.has(_path_name(scope, p)) for p in paths):
         fitted = fx.EffectTables(mu=mu, lams=tuple(lams))
         for p in paths:
@@ -87,7 +91,7 @@ def train_mean(ws: Workspace) -> float:
 
 def grid_fit(ws: Workspace) -> fx.EffectTables:
     """The train-side effect tables over the whole penalty grid."""
-    return _stored_tables(ws, "train", SWEEPS.values(), fx.LAMBDA_GRID, train_mean(ws))
+    return stored_tables(ws, "train", SWEEPS.values(), fx.LAMBDA_GRID, train_mean(ws))
 
 
 def test_scores(ws: Workspace) -> DataFrame:
@@ -133,7 +137,7 @@ def final_fit(ws: Workspace) -> fx.EffectTables:
     """Four shrunk effects refitted on dev at the full curve's penalty, with the train mean."""
     lam = chosen(ws)["full"]
     lam = 0.0 if lam is None else lam
-    return _stored_tables(ws, "final", [FULL], (lam,), train_mean(ws))
+    return stored_tables(ws, "final", [FULL], (lam,), train_mean(ws))
 
 
 def final_scores(ws: Workspace) -> DataFrame:

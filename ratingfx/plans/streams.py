@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratingfx.plans import modelling
+from ratingfx.plans import modelling, prepare
 from ratingfx.plans.context import Workspace
 from ratingfx.plans.reference_sql import compose
 from ratingfx.streaming import jobs
@@ -45,6 +46,16 @@ def stream_score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_append_rating_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings history with every valid line of the arriving delivery files, each line once."""
+    ws = Workspace(spark, data_dir)
+    appended = jobs.append_lines_stream(
+        spark, ws.data_dir, "rating_lines.parquet", ws.state, "stream/append", ws.state_path("stream", "append", "_checkpoint")
+    )
+    history = prepare.valid_ratings(ws).withColumn("source_file", F.lit(None).cast("string"))
+    return history.unionByName(appended.select(*prepare.RATING_COLUMNS, F.col("file_name").alias("source_file")))
+
+
 # -- reference SQL (DuckDB): each stream's final result equals a batch query ------
 
 STREAM_INGEST_RATING_LINES_SQL = compose(
@@ -52,6 +63,13 @@ STREAM_INGEST_RATING_LINES_SQL = compose(
     "parsed_rating_lines",
 )
 
+STREAM_APPEND_RATING_DELIVERY_SQL = compose(
+    """SELECT user_id, item_id, rating, ts, CAST(NULL AS VARCHAR) AS source_file FROM valid_ratings
+UNION ALL
+SELECT user_id, item_id, rating, ts, file_name FROM parsed_rating_lines WHERE valid""",
+    "valid_ratings", "parsed_rating_lines",
+)
+
 STREAM_WEEKLY_MEAN_SQL = compose(
     """SELECT make_timestamp(CAST(floor((ts + 43200) / 604800) * 604800 + 259200 AS BIGINT) * 1000000) AS week,
        count(*) AS n, avg(rating) AS avg_rating

@@ -83,6 +83,19 @@ def ingest_rating_lines_stream(spark: SparkSession, folder: str, pattern: str, s
     return sink.read(PARSED_SCHEMA, "valid"), sink.read(QUARANTINE_SCHEMA, "quarantine")
 
 
+def append_lines_stream(spark: SparkSession, folder: str, pattern: str, store: TableStore, prefix: str,
+                        checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Valid arriving rating lines, each (file_name, line_no) once however often it is delivered.
+
+    The stream's state remembers the lines that were appended, so a batch never reads the history.
+    """
+    sink = BatchSink(store, prefix)
+    parsed = parse_rating_lines(_source(spark, folder, pattern, LINES_SCHEMA, max_files_per_trigger))
+    fresh = parsed.where(F.col("reason").isNull()).select(*PARSED_RATING_COLUMNS).dropDuplicates(["file_name", "line_no"])
+    run_available(spark, fresh, sink.write, checkpoint)
+    return sink.read(PARSED_SCHEMA)
+
+
 def running_key_stats(spark: SparkSession, folder: str, pattern: str, key: str, store: TableStore,
                       prefix: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count and mean of valid ratings per ``key`` (``week`` or ``item_id``).
