@@ -27,6 +27,9 @@ LOW_BITS = 2
 # Coarse groups join candidates down to this estimate. The estimate of a pair with a
 # similarity of 0.8 has a standard deviation of about 0.04, so it lies 5 above.
 COARSE_SIMILARITY = 0.6
+# Distances add up at most: what is 0.8 alike to a text this close to a third one is over
+# 0.6 alike to the third, with room for the error of the estimates.
+CLOSE_SIMILARITY = 0.9
 # Shingles compared at once inside a task; a larger group is cut into blocks.
 BLOCK_SHINGLES = 2_000_000
 
@@ -132,11 +135,12 @@ def _links(pairs: list[tuple[str, str]]) -> pa.RecordBatch:
                                        pa.array([p[1] for p in pairs], pa.string())], names=["a", "b"])
 
 
-def spanning_links(count: int, near) -> list[tuple[int, int]]:
-    """Fewer than ``count`` links that join the members that pivots find near.
+def spanning_links(count: int, alike) -> list[tuple[int, int]]:
+    """Fewer than ``count`` links that join all members that are near each other.
 
-    ``near(i)`` says which members are near member i. Each pivot is held against all
-    members; those it reaches need not become pivots themselves.
+    ``alike(i)`` gives two masks: the members near member i, and those so close to it that
+    whatever is near them is near i too. The latter need not be compared with the others
+    themselves, and nothing is compared once all members are joined.
     """
     group = np.arange(count)
     waiting = np.ones(count, dtype=bool)
@@ -144,12 +148,14 @@ def spanning_links(count: int, near) -> list[tuple[int, int]]:
     for pivot in range(count):
         if not waiting[pivot]:
             continue
-        hits = np.flatnonzero(near(pivot))
-        waiting[hits] = False
-        for other in np.unique(group[hits]):
+        near, close = alike(pivot)
+        waiting &= ~close
+        for other in np.unique(group[near]):
             if other != group[pivot]:
-                found.append((pivot, int(other)))
+                found.append((pivot, int(np.flatnonzero(near & (group == other))[0])))
                 group[group == other] = group[pivot]
+        if len(found) == count - 1:
+            break
     return found
 
 
@@ -161,8 +167,12 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         names = run.column("set_key").to_pylist()
         bits = np.frombuffer(b"".join(run.column("bits").to_pylist()), dtype=np.uint64).reshape(len(names), -1)
-        pairs += [(names[i], names[j]) for i, j in
-                  spanning_links(len(names), lambda i: similarity(bits[i], bits) >= COARSE_SIMILARITY)]
+
+        def alike(i: int) -> tuple[np.ndarray, np.ndarray]:
+            estimate = similarity(bits[i], bits)
+            return estimate >= COARSE_SIMILARITY, estimate >= CLOSE_SIMILARITY
+
+        pairs += [(names[i], names[j]) for i, j in spanning_links(len(names), alike)]
         if len(pairs) > 20_000:
             yield _links(pairs)
             pairs = []

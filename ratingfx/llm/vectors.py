@@ -28,6 +28,8 @@ CODE_BITS = 64
 PARTS = 8
 # Codes of vectors at a cosine of 0.93 differ in about 8 of 64 bits.
 CODE_DISTANCE = 14
+# What is near a code this close to a third one is near the third as well.
+CLOSE_DISTANCE = 3
 # Coarse groups join vectors at this cosine, far below the linking one.
 COARSE_COSINE = 0.8
 SAMPLE_ROWS = 20_000
@@ -94,8 +96,12 @@ def _close_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if run.num_rows > 1:
             names = run.column("key").to_pylist()
             codes = np.frombuffer(b"".join(run.column("code").to_pylist()), dtype=np.uint64)
-            pairs += [(names[i], names[j]) for i, j in spanning_links(
-                len(names), lambda i: np.bitwise_count(codes ^ codes[i]) <= CODE_DISTANCE)]
+
+            def alike(i: int) -> tuple[np.ndarray, np.ndarray]:
+                differ = np.bitwise_count(codes ^ codes[i])
+                return differ <= CODE_DISTANCE, differ <= CLOSE_DISTANCE
+
+            pairs += [(names[i], names[j]) for i, j in spanning_links(len(names), alike)]
         if len(pairs) > 20_000:
             yield pa.RecordBatch.from_pydict({"a": [a for a, _ in pairs], "b": [b for _, b in pairs]})
             pairs = []

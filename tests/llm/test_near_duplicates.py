@@ -29,6 +29,13 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == least_reachable(nodes, [link for link in links if link[0] != link[1]])
 
 
+def test_near_members_of_two_distant_pivots_are_joined():
+    at = np.array([0, 10, 3, 7])  # 3 and 7 are near each other, and each to one end only
+    links = minhash.spanning_links(4, lambda i: (abs(at - at[i]) <= 4, abs(at - at[i]) <= 1))
+    assert len(links) == 3 and set(least_reachable(range(4), links).values()) == {0}
+    assert minhash.spanning_links(3, lambda i: (np.arange(3) == i,) * 2) == []
+
+
 def shingles(text, words):
     found = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").split()
     width = min(words, len(found))
