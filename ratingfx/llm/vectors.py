@@ -2,9 +2,9 @@
 
 Iterative quantisation (Gong and Lazebnik, 2011) learns a rotation after which the signs
 of the coordinates keep neighbours together. Codes are cut into parts, and vectors that
-agree on any two parts meet in a table (multi-index hashing). Pairs with close codes are
-reranked by their cosine, which joins vectors into coarse groups. Inside each group all
-links are found exactly.
+agree on any two parts meet in a table (multi-index hashing). There they are held against
+each other by their cosine, which joins them into coarse groups. Inside each group all links
+are found exactly.
 """
 
 from __future__ import annotations
@@ -26,12 +26,11 @@ from ratingfx.runtime import materialize
 
 CODE_BITS = 64
 PARTS = 8
-# Codes of vectors at a cosine of 0.93 differ in about 8 of 64 bits.
-CODE_DISTANCE = 14
-# What is near a code this close to a third one is near the third as well.
-CLOSE_DISTANCE = 3
 # Coarse groups join vectors at this cosine, far below the linking one.
 COARSE_COSINE = 0.8
+# Angles add up at most: what is linked to a vector this close to a third one is over the
+# coarse cosine near the third, with 7 degrees of room for rounded coordinates.
+CLOSE_COSINE = 0.99
 SAMPLE_ROWS = 20_000
 BLOCK_ROWS = 4096
 
@@ -72,34 +71,39 @@ def _coded(models):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 4096):
             keys, labels = part.column("key").to_pylist(), part.column("label").to_pylist()
-            tables, names, codes = [], [], []
+            tables, names, rounded = [], [], []
             for key, label, values in zip(keys, labels, part.column("unit").to_pylist()):
                 centre, projection = models.value[len(values)]
                 bits = np.zeros(CODE_BITS, dtype=np.uint8)
-                signs = (np.array(values) - centre) @ projection >= 0
+                unit = np.array(values)
+                signs = (unit - centre) @ projection >= 0
                 bits[: len(signs)] = signs
                 code = np.packbits(bits).tobytes()
                 width = len(code) // PARTS
+                small = np.rint(unit * (127 / np.abs(unit).max())).astype(np.int8).tobytes()
                 for one, two in combinations(range(PARTS), 2):
                     tables.append(f"{label}:{len(values)}:{one}{two}:"
                                   f"{code[one * width:(one + 1) * width].hex()}{code[two * width:(two + 1) * width].hex()}")
                     names.append(key)
-                    codes.append(code)
-            yield pa.RecordBatch.from_pydict({"entry": tables, "key": names, "code": pa.array(codes, pa.binary())})
+                    rounded.append(small)
+            yield pa.RecordBatch.from_pydict({"entry": pa.array(tables, pa.string()), "key": pa.array(names, pa.string()),
+                                              "rounded": pa.array(rounded, pa.binary())})
 
     return run
 
 
-def _close_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _near_in_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links inside each bucket of a sorted partition, by the cosine of rounded vectors."""
     pairs: list[tuple[str, str]] = []
     for run in runs(batches, "entry"):
         if run.num_rows > 1:
             names = run.column("key").to_pylist()
-            codes = np.frombuffer(b"".join(run.column("code").to_pylist()), dtype=np.uint64)
+            units = np.frombuffer(b"".join(run.column("rounded").to_pylist()), dtype=np.int8).reshape(len(names), -1).astype(np.float32)
+            units /= np.linalg.norm(units, axis=1, keepdims=True)
 
             def alike(i: int) -> tuple[np.ndarray, np.ndarray]:
-                differ = np.bitwise_count(codes ^ codes[i])
-                return differ <= CODE_DISTANCE, differ <= CLOSE_DISTANCE
+                cosines = units @ units[i]
+                return cosines >= COARSE_COSINE, cosines >= CLOSE_COSINE
 
             pairs += [(names[i], names[j]) for i, j in spanning_links(len(names), alike)]
         if len(pairs) > 20_000:
@@ -172,12 +176,8 @@ def similar_vectors(rows: DataFrame, cosine: float = 0.93) -> DataFrame:
     classes = materialize(classes)
     units = materialize(classes.mapInArrow(_unit, "key string, label string, unit array<double>"))
 
-    coded = units.mapInArrow(_coded(spark.sparkContext.broadcast(_models(units))), "entry string, key string, code binary")
-    pairs = coded.repartition("entry").sortWithinPartitions("entry").mapInArrow(_close_codes, "a string, b string").distinct()
-    vectors = units.select("key", "unit")
-    checked = pairs.join(vectors.toDF("a", "u"), "a").join(vectors.toDF("b", "v"), "b").where(
-        F.aggregate(F.zip_with("u", "v", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x) >= COARSE_COSINE)
-    coarse = components(checked.select("a", "b"))
+    coded = units.mapInArrow(_coded(spark.sparkContext.broadcast(_models(units))), "entry string, key string, rounded binary")
+    coarse = components(coded.repartition("entry").sortWithinPartitions("entry").mapInArrow(_near_in_tables, "a string, b string"))
 
     member = units.join(coarse.withColumnRenamed("node", "key"), "key").join(classes.select("key", "copies"), "key")
     middle = member.groupBy("root").agg(Summarizer.mean(array_to_vector("unit")).alias("mean"), F.count("*").alias("size"))

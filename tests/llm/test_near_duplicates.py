@@ -119,3 +119,21 @@ def test_vector_links_equal_brute_force(spark):
     assert got[500].component_id == least[500] and got[500].n_links == near[len(table) - 5].sum() - 1
     for k in range(900, 908):
         assert (got[k].n_links, got[k].component_id, got[k].kept) == (0, k, True)
+
+
+def test_linked_vectors_among_many_loosely_similar_ones(spark):
+    rng = np.random.default_rng(6)
+
+    def directions(*shape):
+        found = rng.normal(size=(*shape, 32))
+        return found / np.linalg.norm(found, axis=-1, keepdims=True)
+
+    # Each topic holds 60 pairs; vectors of different pairs have a cosine of about 0.75.
+    first = 0.75**0.5 * directions(12, 1) + 0.5 * directions(12, 60)
+    first /= np.linalg.norm(first, axis=-1, keepdims=True)
+    rows = np.concatenate([first, first + 0.33 * directions(12, 60)]).reshape(-1, 32)
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    frame = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in vectors.similar_vectors(frame).collect()}
+    assert np.mean([got[k] == n for k, n in enumerate(want) if n]) >= 0.98
