@@ -257,7 +257,8 @@ def linked_groups(docs: DataFrame, words: int, percent: int, block_shingles: int
 
     Equal sets are one node from the start, so copies never form pairs. Groups whose
     sets exceed ``block_shingles`` are cut into blocks, each held against one common
-    block; members that this leaves apart are then held against every block.
+    block. Members that this leaves apart are then held against the whole group, by pairs
+    of blocks, so that no task ever holds more than two.
     """
     spark = docs.sparkSession
     keyed = docs.select(_text_key().alias("row_key"), F.col("doc_id").cast("long"), "text")
@@ -276,17 +277,17 @@ def linked_groups(docs: DataFrame, words: int, percent: int, block_shingles: int
     member = chosen.join(coarse.withColumnRenamed("node", "set_key"), "set_key")
     weight = member.groupBy("root").agg(F.sum("size").alias("total"))
     member = member.join(weight, "root").select(
-        "set_key", "root", "at", F.ceil(F.col("total") / block_shingles).cast("int").alias("blocks"))
+        "set_key", "root", "at", "size", F.ceil(F.col("total") / block_shingles).cast("int").alias("blocks"))
     member = member.withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
     texts = keyed.join(member, (keyed.row_key == F.col("at.row_key")) & keyed.doc_id.eqNullSafe(F.col("at.doc_id")))
-    texts = materialize(texts.select("set_key", "root", "blocks", "own", "text"))
+    texts = materialize(texts.select("set_key", "root", "size", "blocks", "own", "text"))
 
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     named = F.concat_ws(":", "root", "in").alias("block")
     spread = texts.withColumn("in", F.explode(F.when(F.col("own") == 0, every).otherwise(F.array("own"))))
     links = materialize(_confirmed(spread.select("set_key", "text", F.lit(False).alias("settled"), named), words, percent))
     if not texts.where("blocks > 1").isEmpty():
-        links = links.unionByName(_between_blocks(texts.where("blocks > 1"), links, every, named, words, percent))
+        links = links.unionByName(_between_blocks(texts.where("blocks > 1"), links, words, percent, block_shingles))
     exact = components(links)
 
     return profiles.join(exact.withColumnRenamed("node", "set_key"), "set_key", "left").select(
@@ -322,15 +323,28 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     return keyed.join(removed, (keyed._text_key == removed.row_key) & keyed.doc_id.eqNullSafe(removed._id), "left_anti").drop("_text_key")
 
 
-def _between_blocks(texts: DataFrame, links: DataFrame, every, named, words: int, percent: int) -> DataFrame:
-    """Links of the members outside the largest component of their group, against all blocks."""
+def _between_blocks(texts: DataFrame, links: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
+    """Links of the members outside the largest component of their group, against the whole group.
+
+    The component and the members outside it are cut into blocks of their own. Each block
+    from outside meets every other block in a task for the two.
+    """
     labelled = texts.join(components(links).withColumnRenamed("root", "part"), texts.set_key == F.col("node"), "left")
     labelled = labelled.withColumn("part", F.coalesce("part", "set_key")).drop("node")
-    main = labelled.groupBy("root", "part").count().groupBy("root").agg(
-        F.max_by("part", F.struct("count", "part")).alias("main"))
-    marked = labelled.join(main, "root").withColumn("settled", F.col("part") == F.col("main"))
-    placed = marked.withColumn("in", F.explode(F.when(F.col("settled"), F.array("own")).otherwise(every)))
-    return _confirmed(placed.select("set_key", "text", "settled", named), words, percent)
+    parts = labelled.groupBy("root", "part").agg(F.count("*").alias("count"), F.sum("size").alias("size"))
+    main = parts.groupBy("root").agg(
+        F.max_by(F.struct("part", "size"), F.struct("count", "part")).alias("main"), F.sum("size").alias("total"))
+    main = main.where("total > main.size").select(
+        "root", F.col("main.part").alias("main"), F.ceil(F.col("main.size") / block_shingles).cast("int").alias("inner"),
+        F.ceil((F.col("total") - F.col("main.size")) / block_shingles).cast("int").alias("outer"))
+    marked = labelled.drop("own").join(main, "root").withColumn("settled", F.col("part") == F.col("main"))
+    own = F.when(F.col("settled"), F.pmod(F.xxhash64("set_key"), "inner")).otherwise(
+        F.col("inner") + F.pmod(F.xxhash64("set_key"), "outer")).cast("int")
+    last = F.col("inner") + F.col("outer") - 1
+    others = F.when(F.col("settled"), F.sequence("inner", last)).otherwise(F.array_remove(F.sequence(F.lit(0), last), F.col("own")))
+    placed = marked.withColumn("own", own).withColumn("other", F.explode(others))
+    pair = F.concat_ws(":", "root", F.least("own", "other"), F.greatest("own", "other")).alias("block")
+    return _confirmed(placed.select("set_key", "text", "settled", pair), words, percent)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

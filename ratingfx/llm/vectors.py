@@ -115,20 +115,21 @@ def _near_in_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _linked(cosine: float):
     """Counts and links of the vectors outside the core of their group, within one block.
 
-    Every such vector visits every block of its group and is held against the vectors
-    that live there.
+    Every such vector visits every block of its group, together with a bounded number of
+    others, and is held against the vectors that live there.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in runs(batches, "block"):
             names = np.array(block.column("key").to_pylist(), dtype=object)
-            core, home = (np.array(block.column(c).to_pylist()) for c in ("core", "home"))
+            core, home, visits = (np.array(block.column(c).to_pylist()) for c in ("core", "home", "visits"))
             weight = np.array(block.column("copies").to_pylist())
             units = np.array(block.column("unit").to_pylist())
             counts = np.zeros(len(names), dtype=np.int64)
             group = np.where(core, -1, np.arange(len(names)))
             living, found = np.flatnonzero(home), []
-            for i in np.flatnonzero(~core):
-                near = living[units[living] @ units[i] >= cosine]
+            residents = units[living]
+            for i in np.flatnonzero(visits):
+                near = living[residents @ units[i] >= cosine]
                 near = near[near != i] if home[i] else near
                 counts[i] += weight[near].sum()
                 counts[near[core[near]]] += weight[i]
@@ -164,7 +165,7 @@ def similar_vectors(rows: DataFrame, cosine: float = 0.93) -> DataFrame:
 
     In a dense group most vectors lie so close to its mean that any two of them must be
     linked. These form its core and are only counted; the others are held against the
-    whole group.
+    whole group, a bounded number of them against as many members at a time.
     """
     spark = rows.sparkSession
     usable = "label is not null and embedding is not null and not exists(embedding, x -> x is null or isnan(x))"
@@ -188,9 +189,14 @@ def similar_vectors(rows: DataFrame, cosine: float = 0.93) -> DataFrame:
     member = materialize(member.withColumn("core", dot >= length * half_angle).withColumn(
         "own", F.pmod(F.xxhash64("key"), "blocks").cast("int")).drop("mean", "label"))
 
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    placed = member.withColumn("at", F.explode(F.when(F.col("core"), F.array("own")).otherwise(every)))
-    placed = placed.select("key", "unit", "copies", "core", (F.col("at") == F.col("own")).alias("home"), F.concat_ws(":", "root", "at").alias("block"))
+    outside = member.where("not core").groupBy("root").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parties"))
+    placed = member.join(outside, "root").withColumn("party", F.pmod(F.xxhash64("key", F.lit("party")), "parties").cast("int"))
+    lives = F.expr("transform(sequence(0, parties - 1), p -> struct(own as at, p as party))")
+    calls = F.expr("transform(sequence(0, blocks - 1), b -> struct(b as at, party))")
+    placed = placed.withColumn("in", F.explode(F.when(F.col("core"), lives).otherwise(F.array_union(lives, calls))))
+    placed = placed.select(
+        "key", "unit", "copies", "core", (F.col("in.at") == F.col("own")).alias("home"),
+        (~F.col("core") & (F.col("in.party") == F.col("party"))).alias("visits"), F.concat_ws(":", "root", "in.at", "in.party").alias("block"))
     found = materialize(placed.repartition("block").sortWithinPartitions("block").mapInArrow(_linked(cosine), "a string, b string, n long"))
 
     cores = member.where("core").groupBy("root").agg(F.sum("copies").alias("within"), F.min("key").alias("first"))

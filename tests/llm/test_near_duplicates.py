@@ -1,6 +1,7 @@
 """Near-duplicate texts and vectors against brute force on small odd rows."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -72,6 +73,40 @@ def test_groups_equal_brute_force(spark, words, block):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def limited(function, rows):
+    """``function``, whose result fails on more than ``rows`` rows of one block."""
+    def made(*arguments):
+        run = function(*arguments)
+
+        def checked(batches):
+            held = list(batches)
+            sizes = Counter(block for batch in held for block in batch.column("block").to_pylist())
+            assert max(sizes.values(), default=0) <= rows
+            return run(iter(held))
+
+        return checked
+
+    return made
+
+
+def test_no_task_holds_a_large_group_of_texts_without_links(spark, monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(100)]
+    # Any two share 82 to 91 words of 100 in place, which makes about 0.7 of their union.
+    rows = [" ".join(f"v{rng.randrange(10**9)}" if k in changed else word for k, word in enumerate(base))
+            for changed in (set(rng.sample(range(100), 9)) for _ in range(150))]
+    rows += [rows[n] + " end" for n in range(0, 150, 10)]
+    sets = [shingles(text, 1) for text in rows]
+    links = [(a, b) for a, b in combinations(range(len(rows)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    monkeypatch.setattr(minhash, "_confirm", limited(minhash._confirm, 80))
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = minhash.linked_groups(docs, 1, 80, 2000).collect()
+    least = {}
+    for r in found:
+        least[r.group] = min(least.get(r.group, r.doc_id), r.doc_id)
+    assert {r.doc_id: least[r.group] for r in found} == least_reachable(range(len(rows)), links)
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     schema = "doc_id long, text string"
     rows = [(None, "a b c d e f"), (5, "a b c d e f"), (5, "a b c d e f"), (7, "a b c d e f"), (None, None), (8, "")]
@@ -137,3 +172,17 @@ def test_linked_vectors_among_many_loosely_similar_ones(spark):
     frame = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
     got = {r.vec_id: r.n_links for r in vectors.similar_vectors(frame).collect()}
     assert np.mean([got[k] == n for k, n in enumerate(want) if n]) >= 0.98
+
+
+def test_no_task_holds_a_large_group_of_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    rows = np.ones(16) + rng.normal(size=(400, 16)) * 0.4
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    least = least_reachable(range(400), [(a, b) for a, b in combinations(range(400), 2) if near[a, b]])
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(vectors, "_linked", limited(vectors._linked, 120))
+    frame = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r for r in vectors.similar_vectors(frame).collect()}
+    assert np.mean([got[k].n_links == near[k].sum() - 1 for k in range(400)]) >= 0.95
+    assert np.mean([got[k].component_id == least[k] for k in range(400)]) >= 0.95
