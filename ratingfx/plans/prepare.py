@@ -1,8 +1,7 @@
 """Preparation jobs: valid ratings, enrichment and the modelling splits.
 
 Every job reads ``ratings`` and ``films`` from ``data_dir``. The tables it
-writes (valid ratings, quarantine, enriched ratings, the outer split and the
-labelled splits) are committed once to the workspace, so a rerun after a stop
+writes (valid ratings, quarantine, the outer split and the labelled splits) are committed once to the workspace, so a rerun after a stop
 resumes from the last committed table and labels never change.
 """
 
@@ -20,41 +19,40 @@ INNER_SHARE, INNER_SEED = 0.2, 2
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 
 
-def checked_ratings(ws: Workspace) -> DataFrame:
-    """Every rating, enriched, with ``status`` 'valid' or 'quarantine', written once.
-
-    One pass checks, enriches and writes all rows as two partitions of one
-    table; valid, quarantined and enriched rows are then read from it by
-    partition pruning and column pruning.
-    """
-    if not ws.store.has("checked"):
-        checked = enrich.enrich_ratings(quality.with_status(ws.table("ratings")), ws.table("films"), keep=["status"])
-        ws.store.write(checked, "checked", partition_by=["status"])
-    return ws.store.read("checked")
+def _checked(ws: Workspace, status: str) -> DataFrame:
+    """The ratings with one ``status``: 'valid' or 'quarantine'. One pass writes both tables."""
+    tables = {"valid": "valid_ratings", "quarantine": "quarantined_ratings"}
+    if not all(ws.store.has(name) for name in tables.values()):
+        ws.store.write_parts(quality.with_status(ws.table("ratings")), "status", tables)
+    return ws.store.read(tables[status])
 
 
 def valid_ratings(ws: Workspace) -> DataFrame:
     """Valid ratings, unchanged and once per occurrence."""
-    return checked_ratings(ws).where(F.col("status") == "valid").select(*RATING_COLUMNS)
+    return _checked(ws, "valid")
+
+
+def _enriched(ws: Workspace, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    return enrich.enrich_ratings(rows, ws.table("films"), keep)
 
 
 def enriched_ratings(ws: Workspace) -> DataFrame:
-    """Valid ratings with catalogue fields and time keys."""
-    return checked_ratings(ws).where(F.col("status") == "valid").select(*enrich.ENRICHED_COLUMNS)
+    """Valid ratings with catalogue fields and time keys, attached when read."""
+    return _enriched(ws, valid_ratings(ws))
 
 
 def outer_split(ws: Workspace) -> DataFrame:
-    """Enriched rows labelled 'dev' or 'validation'."""
+    """Valid ratings labelled 'dev' or 'validation'."""
     if not ws.store.has("outer"):
-        labelled = splits.holdout_restore(enriched_ratings(ws), OUTER_SHARE, OUTER_SEED)
-        ws.store.write(labelled, "outer")
+        ws.store.write(splits.holdout_restore(valid_ratings(ws), OUTER_SHARE, OUTER_SEED), "outer")
     return ws.store.read("outer")
 
 
 def labelled_splits(ws: Workspace) -> DataFrame:
     """Valid enriched rows labelled 'validation', 'train', 'test' or 'dropped'.
 
-    Written as one table partitioned by ``split``, so each side is read by
+    The draws work on the rating columns alone. Catalogue fields are attached once, when the
+    labelled rows are written as one table partitioned by ``split``, so each side is read by
     partition pruning.
     """
     if not ws.store.has("splits"):
@@ -62,7 +60,7 @@ def labelled_splits(ws: Workspace) -> DataFrame:
         dev = outer.where(F.col("split") == "dev").drop("split")
         inner = splits.holdout_drop(dev, INNER_SHARE, INNER_SEED)
         labelled = outer.where(F.col("split") == "validation").unionByName(inner)
-        ws.store.write(labelled, "splits", partition_by=["split"])
+        ws.store.write(_enriched(ws, labelled, ["split"]), "splits", partition_by=["split"])
     return ws.store.read("splits")
 
 
@@ -89,15 +87,13 @@ def validation_rows(ws: Workspace) -> DataFrame:
 # -- jobs over (spark, data_dir) -------------------------------------------------
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid ratings, unchanged and once per occurrence (invalid rows quarantined)."""
-    checked = quality.with_status(Workspace(spark, data_dir).table("ratings"))
-    return checked.where(F.col("status") == "valid").select(*RATING_COLUMNS)
+    """The valid ratings, unchanged and once per occurrence; writes them and the quarantined rest."""
+    return valid_ratings(Workspace(spark, data_dir))
 
 
 def quarantined_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invalid ratings set aside by ``clean_ratings``."""
-    checked = quality.with_status(Workspace(spark, data_dir).table("ratings"))
-    return checked.where(F.col("status") == "quarantine").select(*RATING_COLUMNS)
+    return _checked(Workspace(spark, data_dir), "quarantine")
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,18 +110,19 @@ def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_quartile_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct 0/25/50/75/100% quantiles of the enriched ratings, by position."""
     ws = Workspace(spark, data_dir)
-    return splits.breaks_frame(spark, splits.quantile_breaks(enriched_ratings(ws)))
+    return splits.breaks_frame(spark, splits.quantile_breaks(valid_ratings(ws)))
 
 
 def stratified_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched ratings with their stratum and the seeded 10% draw flag."""
     ws = Workspace(spark, data_dir)
-    return splits.stratified_draw(enriched_ratings(ws), OUTER_SHARE, OUTER_SEED)
+    return _enriched(ws, splits.stratified_draw(valid_ratings(ws), OUTER_SHARE, OUTER_SEED), ["stratum", "drawn"])
 
 
 def holdout_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outer holdout: rows labelled 'dev' or 'validation'."""
-    return outer_split(Workspace(spark, data_dir))
+    ws = Workspace(spark, data_dir)
+    return _enriched(ws, outer_split(ws), ["split"])
 
 
 def holdout_drop(spark: SparkSession, data_dir: str) -> DataFrame:

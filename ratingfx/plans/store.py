@@ -127,6 +127,20 @@ class TableStore:
                             "partition_by": partition_by or []})
         return self.read(name)
 
+    def write_parts(self, df: DataFrame, column: str, names: dict[str, str]) -> None:
+        """Write ``df`` in one pass and commit the rows of each value of ``column`` as a table.
+
+        ``names`` gives the table name of each value. ``column`` itself is not kept.
+        """
+        data = f"{self.root}/_parts/data-{uuid.uuid4().hex}"
+        df.write.partitionBy(column).parquet(data)
+        rows = df.drop(column)
+        for value, name in names.items():
+            part = f"{data}/{column}={value}"
+            if not self._exists(part):
+                self.spark.createDataFrame([], rows.schema).write.parquet(part)
+            self._commit(name, {"data": part, "schema": rows.schema.json(), "partition_by": []})
+
     # -- small values -------------------------------------------------------
     def get_values(self, name: str) -> dict | None:
         record = self._current(name)

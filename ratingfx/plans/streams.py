@@ -1,4 +1,9 @@
-"""Streaming jobs over the tables of a data folder, read as arriving files."""
+"""Streaming jobs over the tables of a data folder, read as arriving files.
+
+A stream goes on where it stopped as long as files are only added. Spark would read a
+changed file again whole and keep what it read from a file that is gone, so after any
+other change of its input a stream starts anew, with a checkpoint and outputs of its own.
+"""
 
 from __future__ import annotations
 
@@ -8,50 +13,70 @@ from pyspark.sql import functions as F
 from ratingfx.plans import modelling, prepare
 from ratingfx.plans.context import Workspace
 from ratingfx.plans.reference_sql import compose
+from ratingfx.runtime import files_at
 from ratingfx.streaming import jobs
 
+# Raised when a change of a stream's query makes its earlier checkpoints unreadable.
+STREAM_VERSIONS = {"ingest": 1, "weekly": 1, "per_film": 1, "scores": 1, "append": 1}
+
+
+def _runs(ws: Workspace, stream: str, table: str) -> list[str]:
+    """The output prefixes of all runs of ``stream``; the last is the one to go on with."""
+    name = f"stream/{stream}-{STREAM_VERSIONS[stream]}"
+    files = files_at(ws.spark, f"{ws.data_dir}/{table}.parquet")
+    seen = ws.state.get_values(f"{name}/input") or {"run": 1, "files": []}
+    if not set(seen["files"]) <= set(files):
+        seen["run"] += 1
+    if seen["files"] != files:
+        ws.state.put_values(f"{name}/input", {"run": seen["run"], "files": files}, replace=True)
+    return [f"{name}/run-{k}" for k in range(1, seen["run"] + 1)]
+
 
 def stream_ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating text lines parsed as a stream into typed rows, each line once."""
     ws = Workspace(spark, data_dir)
+    run = _runs(ws, "ingest", "rating_lines")[-1]
     valid, _ = jobs.ingest_rating_lines_stream(
-        spark, ws.data_dir, "rating_lines.parquet", ws.state, "stream/ingest", ws.state_path("stream", "ingest", "_checkpoint")
-    )
+        spark, ws.data_dir, "rating_lines.parquet", ws.state, run, ws.state_path(run, "_checkpoint"))
     return valid
 
 
+def _key_stats(spark: SparkSession, data_dir: str, stream: str, key: str) -> DataFrame:
+    ws = Workspace(spark, data_dir)
+    run = _runs(ws, stream, "ratings")[-1]
+    return jobs.running_key_stats(spark, ws.data_dir, "ratings.parquet", key, ws.state, run, ws.state_path(run, "_checkpoint"))
+
+
 def stream_weekly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running weekly count and mean of the valid ratings read as a stream."""
-    ws = Workspace(spark, data_dir)
-    return jobs.running_key_stats(
-        spark, ws.data_dir, "ratings.parquet", "week", ws.state, "stream/weekly", ws.state_path("stream", "weekly", "_checkpoint")
-    )
+    return _key_stats(spark, data_dir, "weekly", "week")
 
 
 def stream_ratings_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count and mean of valid ratings per film over the ratings stream."""
-    ws = Workspace(spark, data_dir)
-    return jobs.running_key_stats(
-        spark, ws.data_dir, "ratings.parquet", "item_id", ws.state, "stream/per_film",
-        ws.state_path("stream", "per_film", "_checkpoint"),
-    )
+    return _key_stats(spark, data_dir, "per_film", "item_id")
 
 
 def stream_score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving valid rating scored by the already fitted final model."""
     ws = Workspace(spark, data_dir)
+    model = modelling.final_model(ws)
+    run = _runs(ws, "scores", "ratings")[-1]
     return jobs.score_ratings_stream(
-        spark, ws.data_dir, "ratings.parquet", modelling.final_model(ws), modelling.FULL, ws.table("films"),
-        ws.state, "stream/scores", ws.state_path("stream", "scores", "_checkpoint"),
-    )
+        spark, ws.data_dir, "ratings.parquet", model, modelling.FULL, ws.table("films"), ws.state, run,
+        ws.state_path(run, "_checkpoint"))
 
 
 def stream_append_rating_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings history with every valid line of the arriving delivery files, each line once."""
+    """The ratings history with every valid line of the arriving delivery files, each line once.
+
+    What was appended stays, also when its delivery is changed or removed later.
+    """
     ws = Workspace(spark, data_dir)
-    appended = jobs.append_lines_stream(
-        spark, ws.data_dir, "rating_lines.parquet", ws.state, "stream/append", ws.state_path("stream", "append", "_checkpoint")
-    )
+    runs = _runs(ws, "append", "rating_lines")
+    jobs.append_lines_stream(
+        spark, ws.data_dir, "rating_lines.parquet", ws.state, runs[-1], ws.state_path(runs[-1], "_checkpoint"))
+    appended = jobs.appended_lines(ws.state, runs)
     history = prepare.valid_ratings(ws).withColumn("source_file", F.lit(None).cast("string"))
     return history.unionByName(appended.select(*prepare.RATING_COLUMNS, F.col("file_name").alias("source_file")))
 

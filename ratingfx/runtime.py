@@ -32,11 +32,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# The packages whose code decides what the stored rating results hold.
+RESULT_CODE = ("functions", "operators", "plans", "sources", "streaming")
+
+
 def _source_digest() -> str:
-    """Digest of this package's source, so stored results follow the code."""
+    """Digest of the source behind the stored results, so that these follow the code."""
     h = hashlib.sha1()
     base = os.path.dirname(os.path.abspath(__file__))
-    for folder, _, files in sorted(os.walk(base)):
+    for folder, _, files in [(base, [], [os.path.basename(__file__)])] + [
+            found for name in RESULT_CODE for found in sorted(os.walk(os.path.join(base, name)))]:
         for name in sorted(files):
             if name.endswith((".py", ".sql")):
                 with open(os.path.join(folder, name), "rb") as fh:
@@ -60,17 +65,22 @@ def state_path(spark: SparkSession, *parts: str) -> str:
     return f"{checkpoint_root(spark)}/ratingfx/state-{key}"
 
 
-def file_versions(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and modification times of all files at ``path``."""
+def files_at(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of every file at ``path``, in one text each."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = place.getFileSystem(spark._jsc.hadoopConfiguration())
     if not system.exists(place):
-        return ""
+        return []
     files, found = system.listFiles(place, True), []
     while files.hasNext():
         status = files.next()
         found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+    return sorted(found)
+
+
+def file_versions(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of all files at ``path``."""
+    return hashlib.sha1("\n".join(files_at(spark, path)).encode()).hexdigest()
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -96,6 +96,19 @@ def append_lines_stream(spark: SparkSession, folder: str, pattern: str, store: T
     return sink.read(PARSED_SCHEMA)
 
 
+def appended_lines(store: TableStore, prefixes: list[str]) -> DataFrame:
+    """The lines that one or more runs appended; of a line in several runs, the first run's."""
+    first, *later = [BatchSink(store, prefix).read(PARSED_SCHEMA) for prefix in prefixes]
+    if not later:
+        return first
+    every = first.withColumn("_run", F.lit(0))
+    for run, lines in enumerate(later, 1):
+        every = every.unionByName(lines.withColumn("_run", F.lit(run)))
+    rest = [c for c in PARSED_RATING_COLUMNS if c not in ("file_name", "line_no")]
+    kept = every.groupBy("file_name", "line_no").agg(F.min_by(F.struct(*rest), F.col("_run")).alias("line"))
+    return kept.select("file_name", "line_no", "line.*")
+
+
 def running_key_stats(spark: SparkSession, folder: str, pattern: str, key: str, store: TableStore,
                       prefix: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count and mean of valid ratings per ``key`` (``week`` or ``item_id``).

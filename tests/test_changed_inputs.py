@@ -33,6 +33,25 @@ def test_added_ratings_reach_stored_results_and_streams(spark, folder):
     assert streams.stream_ratings_per_film(spark, folder).agg(F.sum("n")).first()[0] == before + 5
 
 
+def test_streams_equal_the_batch_after_files_are_rewritten(spark, folder):
+    def totals():
+        return (streams.stream_weekly_mean(spark, folder).agg(F.sum("n")).first()[0],
+                streams.stream_ingest_rating_lines(spark, folder).count(),
+                streams.stream_append_rating_delivery(spark, folder).count())
+
+    def expected():
+        ratings, lines = prepare.clean_ratings(spark, folder).count(), deliveries.ingest_rating_lines(spark, folder).count()
+        return ratings, lines, ratings + lines
+
+    assert totals() == expected() == totals()
+    for name, row in (("ratings", (1, 1, 4.0, 1_000_000_000)), ("rating_lines", ("more.dat", 1, "1::1::4::1000000000"))):
+        path = f"{folder}/{name}.parquet"
+        rows = spark.createDataFrame(spark.read.parquet(path).collect() + [row], spark.read.parquet(path).schema)
+        rows.repartition(2).write.mode("overwrite").parquet(path)
+    changed = expected()
+    assert totals() == changed == totals()
+
+
 def test_a_new_delivery_file_is_appended_once(spark, folder):
     first = deliveries.append_rating_delivery(spark, folder).count()
     assert deliveries.append_rating_delivery(spark, folder).count() == first

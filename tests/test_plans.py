@@ -55,7 +55,6 @@ def test_catalogue_is_broadcast_without_a_shuffle_first(spark):
     assert "BroadcastHashJoin" in plan
     catalogue_side = plan[plan.index("BroadcastExchange"):]
     assert "RoundRobinPartitioning" not in catalogue_side
-    assert "PartitionFilters: [isnotnull(status" in plan
 
 
 def test_large_lookups_read_their_rows_once(spark, tmp_path, monkeypatch):
@@ -89,3 +88,20 @@ def test_rows_of_a_hot_key_are_spread_over_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_titles_are_written_with_the_final_splits_only(spark):
+    ws = Workspace(spark, data_dir("sf0.001"))
+    prepare.labelled_splits(ws)
+    assert {t: "title" in ws.store.read(t).columns for t in ("valid_ratings", "quarantined_ratings", "outer", "splits")} == {
+        "valid_ratings": False, "quarantined_ratings": False, "outer": False, "splits": True}
+
+
+def test_cleaning_writes_two_tables_that_a_rerun_reuses(spark):
+    folder = data_dir("sf0.001")
+    ws = Workspace(spark, folder)
+    valid = prepare.clean_ratings(spark, folder).count()
+    data = {t: ws.store._current(t)["data"] for t in ("valid_ratings", "quarantined_ratings")}
+    assert valid == ws.store.read("valid_ratings").count() > 0
+    assert valid + prepare.quarantined_ratings(spark, folder).count() == ws.table("ratings").count()
+    assert data == {t: ws.store._current(t)["data"] for t in data}
