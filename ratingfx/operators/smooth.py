@@ -11,12 +11,18 @@ The points are a small summary table (here one row per week, bounded by the
 calendar), so they are broadcast; the evaluation points,
 ``grid`` of them plus one per data point for the trace terms, are spread over
 tasks and solved with numpy in Arrow batches.
+
+``series_bands`` does the same for many series at once. There a series is the unit of work:
+its points, again at most one per week, travel as one row to the task that smooths it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,3 +113,79 @@ def loess_band(points: DataFrame, x: str, y: str, span: float = 0.75, grid: int
         F.col("idx").cast("int").alias("k"), F.col("x0").alias("x"), "fit",
         (F.col("fit") - F.lit(z) * se).alias("lo"), (F.col("fit") + F.lit(z) * se).alias("hi"),
     )
+
+
+# Weights held at once while one series is smoothed.
+BLOCK_WEIGHTS = 1 << 20
+
+
+def fit_weights(xs: np.ndarray, at: np.ndarray, q: int) -> np.ndarray:
+    """The weights ``l(x0)`` of the local quadratic at each point of ``at``, one row each.
+
+    The fit is written in polynomials that are orthogonal under the tricube weights of each
+    row, so it is a sum of three terms and no system is solved. ``xs`` must hold at least ten
+    distinct values, of which at least five then carry weight.
+    """
+    apart = np.abs(xs - at[:, None])
+    reach = np.partition(apart, q - 1, axis=1)[:, q - 1 : q]
+    t = (xs - at[:, None]) / reach
+    w = np.clip(1 - np.abs(t) ** 3, 0, None) ** 3
+    found, basis = np.zeros_like(w), []
+    for power in range(3):
+        # The last entry stands for x0 itself, where t is 0.
+        column = np.concatenate((t**power, np.full((len(at), 1), 0.0**power)), axis=1)
+        for _ in range(2):
+            for other, size in basis:
+                column = column - ((w * column[:, :-1] * other[:, :-1]).sum(axis=1) / size)[:, None] * other
+        size = (w * column[:, :-1] ** 2).sum(axis=1)
+        basis.append((column, size))
+        found += (column[:, -1] / size)[:, None] * column[:, :-1]
+    return found * w
+
+
+def smooth_series(xs: np.ndarray, ys: np.ndarray, span: float, grid: int, z: float) -> tuple[np.ndarray, ...]:
+    """``(x, fit, lo, hi)`` of one series at ``grid`` equally spaced points."""
+    m, q = len(xs), int(np.floor(span * len(xs)))
+    step = max(1, BLOCK_WEIGHTS // m)
+    rss = trace = squares = 0.0
+    for start in range(0, m, step):
+        rows = fit_weights(xs, xs[start : start + step], q)
+        rss += float(((ys[start : start + step] - rows @ ys) ** 2).sum())
+        trace += float(rows[np.arange(len(rows)), start + np.arange(len(rows))].sum())
+        squares += float((rows**2).sum())
+    free = m - 2 * trace + squares
+    deviation = np.sqrt(rss / free) if free > 1e-9 else np.nan
+    at = xs[0] + (xs[-1] - xs[0]) * np.arange(grid) / max(1, grid - 1)
+    parts = [fit_weights(xs, at[start : start + step], q) for start in range(0, grid, step)]
+    fit = np.concatenate([rows @ ys for rows in parts])
+    half = z * deviation * np.concatenate([np.sqrt((rows**2).sum(axis=1)) for rows in parts])
+    return at, fit, fit - half, fit + half
+
+
+def series_bands(points: DataFrame, by: list[str], x: str, y: str, span: float = 0.75, grid: int = 80,
+                 z: float = Z_95, min_points: int = 10) -> DataFrame:
+    """``(*by, k, x, fit, lo, hi)``: the band of ``loess_band`` for each series named by ``by``.
+
+    A series has one point for each ``x``; null ``x`` or ``y`` are left out, and a null in ``by``
+    is a value like any other. Series with fewer than ``min_points`` points, at least ten, give
+    no rows. ``lo`` and ``hi`` are null where the points leave no degrees of freedom.
+    """
+    if min_points < 10:
+        raise ValueError("a local quadratic over three quarters of a series needs ten points")
+    known = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    pairs = F.struct(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+    series = known.groupBy(*by).agg(F.sort_array(F.collect_list(pairs)).alias("_points"))
+    series = series.where(F.size("_points") >= min_points).select(
+        *by, F.col("_points.x").alias("_x"), F.col("_points.y").alias("_y"))
+    schema = T.StructType([*series.select(*by).schema, *TREND_SCHEMA])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                xs, ys = (batch.column(c)[row].values.to_numpy() for c in ("_x", "_y"))
+                keys = [batch.column(c).take(pa.array(np.full(grid, row))) for c in by]
+                found = [pa.array(v, from_pandas=True) for v in smooth_series(xs, ys, span, grid, z)]
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(np.arange(grid, dtype=np.int32)), *found],
+                                                 names=[*by, "k", "x", "fit", "lo", "hi"])
+
+    return series.mapInArrow(run, schema)

@@ -94,6 +94,23 @@ def weekly_trend_loess(spark: SparkSession, data_dir: str) -> DataFrame:
     return smooth.loess_band(weekly, "x", "y", span=0.75, grid=80)
 
 
+def series_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the reception of each film and each genre string changes: a trend and 95% band per series.
+
+    The ratings are added up once by film and week; both kinds of series are made from these sums.
+    """
+    ws = Workspace(spark, data_dir)
+    if not ws.store.has("series_weeks"):
+        weekly = prepare.train_rows(ws).groupBy("item_id", "genres", "week").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+        ws.store.write(weekly, "series_weeks")
+    weekly = ws.store.read("series_weeks").withColumn("x", F.unix_seconds("week").cast("double"))
+    mean = (F.sum("total") / F.sum("n")).alias("y")
+    films = weekly.groupBy(F.lit("item").alias("series"), "item_id", F.lit(None).cast("string").alias("genres"), "x").agg(mean)
+    genres = weekly.groupBy(F.lit("genre").alias("series"), F.lit(None).cast("long").alias("item_id"), "genres", "x").agg(mean)
+    return smooth.series_bands(films.unionByName(genres), ["series", "item_id", "genres"], "x", "y")
+
+
 # -- reference SQL (DuckDB) for the jobs above -----------------------------------
 
 _TRAIN = "(SELECT * FROM modelling_splits WHERE split = 'train')"

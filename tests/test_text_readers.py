@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
+
+from ratingfx.plans.deliveries import load_rating_file
 from ratingfx.runtime import checkpoint_root
 from ratingfx.sources.delimited import read_catalogue_text, read_lines, read_rating_text
 
@@ -40,3 +43,29 @@ def test_catalogue_text_file(spark):
         fh.write("\ufeff1::Harbour (1999)::Comedy|Drama\n2::Station::(2011)::Drama\n3::No genres\n")
     got = sorted((r["line_no"], r["item_id"], r["title"], r["genres"]) for r in read_catalogue_text(spark, folder).collect())
     assert got == [(1, 1, "Harbour (1999)", "Comedy|Drama"), (2, 2, "Station", "(2011)::Drama"), (3, 3, "No genres", "")]
+
+
+@pytest.mark.parametrize("end", ["", "\r\n"])
+def test_numbers_do_not_depend_on_how_a_file_is_cut(spark, store, end):
+    folder = _local_folder(spark)
+    # A made-up delivery with lines of uneven length, blank lines and letters of several bytes.
+    lines = ["" if k % 11 == 0 else f"{k}::{k % 7}::{'3.5' if k % 5 else 'ä€' * (k % 13)}::{k}" + "\r" * (k % 2) for k in range(1, 197)]
+    for name in ("a.dat", "b.dat"):
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + end)
+    lines[-1] += end.rstrip("\n")
+    expected = sorted((name, k, line) for name in ("a.dat", "b.dat") for k, line in enumerate(lines, 1))
+    settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for size in (10_000_000, 151):
+            for name in settings:
+                spark.conf.set(name, size)
+            assert sorted(tuple(r) for r in read_lines(spark, folder).collect()) == expected
+        loaded = {(r.file_name, r.line_no): r.user_id for r in load_rating_file(spark, folder, store, "cut").collect()}
+        bad = {(r.file_name, r.line_no) for r in store.read("cut/quarantine").collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert loaded == {(name, k): k for name, k, _ in expected if k % 11 and k % 5}
+    assert bad == {(name, k) for name, k, _ in expected} - set(loaded)
