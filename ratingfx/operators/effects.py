@@ -80,6 +80,13 @@ class EffectTables:
     def table(self, path: Path) -> DataFrame:
         return self.tables[tuple(path)]
 
+    def at_slot(self, slot: int) -> "EffectTables":
+        """The same tables with only the grid value ``slot``."""
+        one = EffectTables(mu=self.mu, lams=(self.lams[slot],), rows=self.rows)
+        for path, table in self.tables.items():
+            one.tables[path] = table.select(EFFECT_KEYS[path[-1]], "n", F.array(F.col("eff")[slot]).alias("eff"))
+        return one
+
     def slot_table(self, path: Path, slot: int) -> DataFrame:
         """One fitted effect at one grid value: ``(<key>, n, effect)``."""
         key = EFFECT_KEYS[path[-1]]
@@ -182,16 +189,12 @@ def predict(rows: DataFrame, fitted: EffectTables, order: Path, slot: int = 0,
     return out.drop(*[effect_column(p) for p in paths])
 
 
-def _prediction_sql(fitted: EffectTables, order: Path, slot: int) -> str:
-    return _lit(fitted.mu) + "".join(f" + {effect_column(p)}[{slot}]" for p in prefixes(tuple(order)))
-
-
 def _unscored_sql(order: Path) -> str:
     return " OR ".join(f"{effect_column(p)} IS NULL" for p in prefixes(tuple(order)))
 
 
 def score_models(rows: DataFrame, fitted: EffectTables, models: dict[str, Path],
-                 rating: str = "rating") -> DataFrame:
+                 rating: str = "rating", on_unseen: str = "null") -> DataFrame:
     """Score several effect orders over every grid slot in one pass.
 
     Returns one row per (model, slot): ``model, slot, lam, rmse, n,
@@ -200,7 +203,8 @@ def score_models(rows: DataFrame, fitted: EffectTables, models: dict[str, Path],
     Each scored row is paired with every slot index inside its task (an
     ``explode`` of the slot numbers) and one aggregation groups by slot. The
     map-side partial aggregate leaves one row per slot and task, so the shuffle
-    is tiny, and the per-slot expressions stay small enough for the JIT.
+    is tiny, and the per-slot expressions stay small enough for the JIT. With
+    ``on_unseen="zero"`` a missing effect counts as 0, and every row is scored.
     """
     paths: list[Path] = []
     for order in models.values():
@@ -215,8 +219,10 @@ def score_models(rows: DataFrame, fitted: EffectTables, models: dict[str, Path],
     mu = _lit(fitted.mu)
     aggs = [F.expr("count(1) AS n"), F.expr(f"sum(CASE WHEN _s = 0 THEN (_y - {mu}) * (_y - {mu}) END) AS sse_mean")]
     for name, order in models.items():
-        pred = mu + "".join(f" + {effect_column(p)}[_s]" for p in prefixes(tuple(order)))
-        aggs.append(F.expr(f"sum(CAST(({_unscored_sql(order)}) AS BIGINT)) AS u_{name}"))
+        effect = "coalesce({}[_s], 0D)" if on_unseen == "zero" else "{}[_s]"
+        pred = mu + "".join(" + " + effect.format(effect_column(p)) for p in prefixes(tuple(order)))
+        unscored = "false" if on_unseen == "zero" else _unscored_sql(order)
+        aggs.append(F.expr(f"sum(CAST(({unscored}) AS BIGINT)) AS u_{name}"))
         aggs.append(F.expr(f"sum((_y - ({pred})) * (_y - ({pred}))) AS s_{name}"))
     per_slot = exploded.groupBy("_s").agg(*aggs)
     # Every slot gets a row even when nothing was scored (n = 0, rmse null).
@@ -285,3 +291,48 @@ def tables_from_long(long_df: DataFrame, order: Path) -> EffectTables:
             key, "n", F.array(F.col("value")).alias("eff")
         )
     return fitted
+
+
+def update_effect_tables(fitted: EffectTables, old_rows: DataFrame, new_rows: DataFrame, order: Path,
+                         persist: Persist = _default_persist, rating: str = "rating") -> EffectTables:
+    """``fitted``, one penalty's tables over ``old_rows``, brought up to date with ``new_rows``.
+
+    Mean and penalty stay, so the result equals a fit on all rows together. New rows are added
+    to the sum of their keys. An old row matters only where an earlier effect in ``order``
+    moved: it then shifts the sum of its next key by that move, and all other old rows drop out
+    before anything is grouped. Every returned table also has ``old_n`` and ``old_eff``.
+    """
+    lam = fitted.lams[0]
+    updated = EffectTables(mu=fitted.mu, lams=(lam,))
+    moves: list[tuple[Path, DataFrame, int]] = []
+    for path in prefixes(tuple(order)):
+        key, earlier = EFFECT_KEYS[path[-1]], prefixes(path)[:-1]
+        rest = F.col(rating) - F.lit(fitted.mu)
+        fresh = with_effects(new_rows, updated, earlier)
+        for before in earlier:
+            rest = rest - F.col(effect_column(before))[0]
+        change = fresh.select(key, F.lit(1).alias("_n"), rest.alias("_s"))
+        if earlier:
+            touched = old_rows.select(*{EFFECT_KEYS[e] for e in path})
+            shift = F.lit(0.0)
+            seen = F.lit(False)
+            for before, moved, count in moves:
+                name, on = "_d" + effect_column(before), EFFECT_KEYS[before[-1]]
+                touched = counted_lookup(touched, moved.withColumnRenamed("_move", name), on, [name], rows=count,
+                                         fact_rows=updated.fitted_rows(before), row_bytes=48, spread_by=[key],
+                                         null_safe=on in NULLABLE_KEYS)
+                shift, seen = shift - F.coalesce(name, F.lit(0.0)), seen | F.col(name).isNotNull()
+            change = change.unionByName(touched.where(seen).select(key, F.lit(0).alias("_n"), shift.alias("_s")))
+        change = change.groupBy(F.col(key).alias("_k")).agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
+        old = fitted.tables[path].select(key, F.col("n").alias("old_n"), F.col("eff")[0].alias("old_eff"))
+        both = old.join(change, old[key].eqNullSafe(change["_k"]), "full_outer")
+        n = F.coalesce("old_n", F.lit(0)) + F.coalesce("_n", F.lit(0))
+        total = F.coalesce(F.col("old_eff") * (F.col("old_n") + lam), F.lit(0.0)) + F.coalesce("_s", F.lit(0.0))
+        value = F.when(F.col("_n").isNull(), F.col("old_eff")).otherwise(total / (n + lam))
+        table = both.select(F.when(F.col("old_n").isNull(), F.col("_k")).otherwise(F.col(key)).alias(key), n.cast("long").alias("n"),
+                            F.array(value).alias("eff"), F.coalesce("old_n", F.lit(0)).alias("old_n"), "old_eff")
+        updated.tables[path] = table = persist(table, path)
+        move = F.col("eff")[0] - F.coalesce("old_eff", F.lit(0.0))
+        moved = table.where((F.col("old_n") > 0) & (move != 0)).select(key, "n", move.alias("_move"))
+        moves.append((path, moved, updated.row_count(path)))
+    return updated
