@@ -57,7 +57,8 @@ class TrigramModel:
         """Log likelihoods ``[texts, languages]`` of bounded weight, and each text's number of trigrams."""
         slots, owner = trigrams(texts)
         counts = np.bincount(owner, minlength=len(texts))
-        sums = np.stack([np.bincount(owner, column[slots], minlength=len(texts)) for column in self.table.T], axis=1)
+        columns = [np.bincount(owner, column[slots], minlength=len(texts)) for column in self.table.T]
+        sums = np.array(columns, dtype=float).reshape(self.table.shape[1], len(texts)).T
         weight = np.minimum(1, EVIDENCE / np.maximum(counts, 1))
         return sums * weight[:, None], counts
 
@@ -78,7 +79,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(docs: DataFrame, rows: int = TRAINING_ROWS) -> TrigramModel:
     """Count trigrams of ``docs(doc_id, text, lang)``, of ``rows`` texts of each language in a hash order.
 
-    Languages are the distinct values of ``lang``, which must be few; null ones are left out.
+    Languages are the distinct values of ``lang``, which must be few; null ones are left out,
+    so there may be none.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("doc_id").alias("order"))
     cuts = known.groupBy("lang").agg((F.count("*")).alias("all"))
@@ -88,7 +90,7 @@ def fit(docs: DataFrame, rows: int = TRAINING_ROWS) -> TrigramModel:
         (F.pmod("order", F.lit(1_000_000)) / 1_000_000.0) < share).select("lang", "text")
     counts = sample.mapInArrow(_counted, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
     found = counts.toPandas()
-    languages = sorted(found["lang"].unique())
+    languages = sorted(found["lang"].unique()) if len(found) else []
     table = np.full((SLOTS, len(languages)), 0.5)
     table[found["slot"], np.searchsorted(languages, found["lang"])] += found["n"]
     return TrigramModel(languages, np.log(table / table.sum(axis=0)))
@@ -99,7 +101,7 @@ def _likelihoods(model):
         for part in slices(batches):
             sums, counts = model.value.likelihoods(part.column("_text").to_pylist())
             kept = [n for n in part.schema.names if n != "_text"]
-            relative = list(sums - sums.max(axis=1, keepdims=True))
+            relative = list(sums - sums.max(axis=1, keepdims=True, initial=-np.inf))
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(n) for n in kept), pa.array(relative, pa.list_(pa.float64())), pa.array(counts, pa.int64())],
                 names=[*kept, "_odds", "_letters"])
@@ -148,7 +150,8 @@ def identify(rows: DataFrame, model: TrigramModel, text: Column, declared: Colum
     The evidence is given as columns over ``rows``, and any of it may be null: missing
     evidence is left out, and rows without a host share one prior. ``letters`` counts the
     trigrams; a text without letters is judged by the other evidence alone, and its
-    ``text_language`` is null. Columns of ``rows`` with these four names are replaced.
+    ``text_language`` is null. Columns of ``rows`` with these four names are replaced. Where
+    the model knows no language, all but ``letters`` is null.
 
     Texts are read twice, once for the counts and once for the answer, so that none is
     stored. They are shuffled only where the priors of all hosts are too large to
@@ -173,6 +176,10 @@ def identify(rows: DataFrame, model: TrigramModel, text: Column, declared: Colum
             "_odds", T.ArrayType(T.DoubleType())).add("_letters", T.LongType())
         return kept.mapInArrow(_likelihoods(shared), schema).withColumn("_best", first_of("_odds"))
 
+    if not languages:
+        none = {"language": F.lit(None).cast("string"), "posterior": F.lit(None).cast("double"),
+                "text_language": F.lit(None).cast("string"), "letters": F.col("_letters")}
+        return scored(rows.withColumn("_text", text)).select(*[c for c in rows.columns if c not in none], *[c.alias(n) for n, c in none.items()])
     seen = materialize(scored(rows.select(*[c.alias(n) for n, c in evidence.items()])).drop("_odds"))
     flat = F.array_repeat(F.lit(1.0 / len(languages)), len(languages))
     overall = F.array(*map(F.lit, _counts(seen, languages).select(_smoothed(flat)).first()[0]))
@@ -223,11 +230,12 @@ def with_known_language(docs: DataFrame, model: TrigramModel) -> DataFrame:
 
     The declared language is ``lang`` and the host is ``source``. Texts without letters,
     null ones included, and those whose best language is less likely than not are left
-    out. A missing ``lang`` is filled with the language found; everything else stays.
+    out. A missing ``lang`` is filled with the language found; everything else stays. Where no
+    language is known, all texts with letters are kept.
     """
     none = F.lit(None).cast("string")
     fields = F.struct(*docs.columns).alias("row")
     found = identify(docs.select(fields), model, text=F.col("row.text"), declared=F.col("row.lang"), suffix=none,
                      host=F.col("row.source"), domain=none)
-    accepted = found.where((F.col("letters") > 0) & (F.col("posterior") >= LEAST_POSTERIOR))
+    accepted = found.where((F.col("letters") > 0) & F.coalesce(F.col("posterior") >= LEAST_POSTERIOR, F.lit(True)))
     return accepted.select(*[(F.coalesce("row.lang", "language") if c == "lang" else F.col("row")[c]).alias(c) for c in docs.columns])
