@@ -114,7 +114,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxici
 
     Of each class the ``rows`` labels first in a hash order are used, so the data that the
     driver trains on has a bound. Null labels are left out. Without both classes there is
-    nothing to learn, and an error says so.
+    nothing to learn, and every text gets about the score of the one class there is: 0 without
+    labels.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     order = F.xxhash64("doc_id")
@@ -124,7 +125,9 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxici
     sample = found.mapInArrow(_hashed, "lang string, toxic int, words binary").collect()
     truth = np.array([r.toxic for r in sample])
     if len(set(truth)) < 2:
-        raise ValueError("toxicity needs labelled texts of both classes")
+        blank = ConvNet(HASH_SLOTS)
+        blank.weights[:] = 0
+        return ToxicityModel(blank, -30.0 if 1 in truth else 30.0, {})
     texts = [np.frombuffer(r.words, dtype=np.uint16).reshape(-1, 1 + len(PREFIX_BYTES)).astype(np.int32) for r in sample]
     return train(texts, truth, [r.lang for r in sample])
 
