@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingfx.runtime import materialize
+from ratingfx.operators.ranking import with_place
+from ratingfx.runtime import counted_lookup, materialize
 
 SHARDS = 40
 BITS = 4
@@ -46,10 +47,14 @@ def curve_table(dimensions: int, bits: int = BITS) -> list[int]:
             for n in range(1 << bits * dimensions)]
 
 
-def _leading_bytes(name: str) -> Column:
-    """The first seven bytes of a string as a number that sorts like them."""
-    head = F.substring(F.encode(F.coalesce(name, F.lit("")), "UTF-8"), 1, 7)
-    return F.conv(F.rpad(F.hex(head), 14, "0"), 16, 10).cast("long")
+def with_rank(rows: DataFrame, column: str, rank: str) -> DataFrame:
+    """``rows`` with the place of ``column``'s value among its distinct values, by name; null has none."""
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
+    names = materialize(with_place(counts, [F.col(column)]).withColumnRenamed("place", rank))
+    size = names.agg(F.count("*").alias("names"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                     F.coalesce(F.max(F.octet_length(column)), F.lit(0)).alias("longest")).first()
+    return counted_lookup(rows, names, column, [rank], rows=size["names"], fact_rows=size["rows"],
+                          row_bytes=48 + size["longest"], spread_by=["doc_id"])
 
 
 def curve_positions(rows: DataFrame, dimensions: dict[str, Column]) -> DataFrame:
@@ -109,8 +114,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     rows = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "lang", "source")
-    placed = curve_positions(rows, {"language": _leading_bytes("lang"), "source": _leading_bytes("source"), "size": F.col("size")})
+    ranked = with_rank(with_rank(rows, "lang", "_lang"), "source", "_source")
+    placed = curve_positions(ranked, {"language": F.col("_lang"), "source": F.col("_source"), "size": F.col("size")})
     # Equal texts of a cell stand together.
-    return cut_runs(placed.drop("lang", "source"), ["curve", "text_crc32"]).select(
+    return cut_runs(placed.drop("lang", "source", "_lang", "_source"), ["curve", "text_crc32"]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "curve")
