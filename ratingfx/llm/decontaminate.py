@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from ratingfx.llm.batches import slices
 
 WINDOW_WORDS = 10
+# Shorter benchmark items are reported but not cut out of texts.
+LEAST_WORDS = 5
 SHARD_ROWS = 1024
 SAMPLE_EVERY = 16
 # Benchmark text searched for at once; a larger benchmark is searched in blocks.
@@ -196,13 +198,13 @@ class Phrases:
         return [hit[a : b - 1] for a, b in zip(offsets[:-1], offsets[1:])], items
 
 
-def _phrase_blocks(benchmark: DataFrame, size: int) -> list[Phrases]:
-    """The benchmark in blocks of bounded size, each small enough to send to every task."""
+def _phrase_blocks(benchmark: DataFrame, size: int, least_words: int = 1) -> list[Phrases]:
+    """The items of ``least_words`` or more in blocks of bounded size, each small enough to send to every task."""
     rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(total // BLOCK_BYTES) + 1
     split = rows.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks)))
-    return [Phrases([(r.item_id, r.text) for r in split.where(F.col("block") == b).collect()], size) for b in range(blocks)]
+    return [Phrases([(r.item_id, r.text) for r in split.where(F.col("block") == b).collect() if len(words(r.text)) >= least_words], size) for b in range(blocks)]
 
 
 def _found(texts: list[list[bytes]], blocks: list[Phrases]) -> tuple[list[np.ndarray], list[set[str]]]:
@@ -272,12 +274,14 @@ def _clean(blocks):
     return run
 
 
-def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
+                    least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with every benchmark passage cut out of its texts; other texts stay as they are.
 
-    All rows and columns are returned. Cutting is repeated until no window occurs.
+    All rows and columns are returned. Cutting is repeated until no window occurs. Items of
+    fewer than ``least_words`` words, such as "yes", are common speech and never cut out.
     """
-    blocks = docs.sparkSession.sparkContext.broadcast(_phrase_blocks(benchmark, window))
+    blocks = docs.sparkSession.sparkContext.broadcast(_phrase_blocks(benchmark, window, least_words))
     return docs.mapInArrow(_clean(blocks), docs.schema)
 
 

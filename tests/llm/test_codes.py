@@ -14,10 +14,17 @@ def plain_codes(rows, parts=8, entries=16, rounds=6):
     kept = sorted((i, [math.floor(4096 * x) for x in v], label) for i, v, label in rows
                   if v is not None and all(x is not None and math.isfinite(x) for x in v))
     width = len(kept[0][1]) // parts
-    cut = lambda v, p: v[p * width : (p + 1) * width]
-    apart = lambda a, b: sum((x - y) ** 2 for x, y in zip(a, b))
+
+    def cut(v, p):
+        return v[p * width : (p + 1) * width]
+
+    def apart(a, b):
+        return sum((x - y) ** 2 for x, y in zip(a, b))
+
     books = [[cut(v, p) for _, v, _ in kept[:entries]] for p in range(parts)]
-    nearest = lambda v, p: min((apart(cut(v, p), e), k) for k, e in enumerate(books[p]))
+    def nearest(v, p):
+        return min((apart(cut(v, p), e), k) for k, e in enumerate(books[p]))
+
     for _ in range(rounds):
         moved = []
         for p in range(parts):
