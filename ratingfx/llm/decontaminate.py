@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from ratingfx.llm.batches import slices
 
 WINDOW_WORDS = 10
-# Shorter benchmark items are reported but not cut out of texts.
-LEAST_WORDS = 5
+# Shorter items, such as "yes", are common speech: cutting them out would harm clean texts.
+COMMON_SPEECH_WORDS = 5
 SHARD_ROWS = 1024
 SAMPLE_EVERY = 16
 # Benchmark text searched for at once; a larger benchmark is searched in blocks.
@@ -275,11 +275,11 @@ def _clean(blocks):
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
-                    least_words: int = LEAST_WORDS) -> DataFrame:
+                    least_words: int = 1) -> DataFrame:
     """``docs`` with every benchmark passage cut out of its texts; other texts stay as they are.
 
     All rows and columns are returned. Cutting is repeated until no window occurs. Items of
-    fewer than ``least_words`` words, such as "yes", are common speech and never cut out.
+    fewer than ``least_words`` words are not cut out.
     """
     blocks = docs.sparkSession.sparkContext.broadcast(_phrase_blocks(benchmark, window, least_words))
     return docs.mapInArrow(_clean(blocks), docs.schema)
