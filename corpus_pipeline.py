@@ -31,9 +31,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of the benchmark out of the texts."""
+    """Cut passages of the benchmark out of the texts, but for items as short as common speech."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _with_length(decontaminate.remove_passages(docs, benchmark))
+    return _with_length(decontaminate.remove_passages(docs, benchmark, least_words=decontaminate.COMMON_SPEECH_WORDS))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
