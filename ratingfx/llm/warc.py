@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingfx.llm.batches import slices
-from ratingfx.runtime import checkpoint_root, materialize
+from ratingfx.runtime import checkpoint_root, counted_lookup, materialize
 
 SPLIT_BYTES = 16 * 1024 * 1024
 FILE_BYTES = 1024 * 1024 * 1024
@@ -96,10 +96,13 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     known = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest"),
                          F.octet_length(payload).cast("long").alias("size"))
-    groups = known.where(f"size >= {REVISIT_BYTES} and page_id is not null").groupBy("digest").agg(
-        F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    groups = materialize(known.where(f"size >= {REVISIT_BYTES} and page_id is not null").groupBy("digest").agg(
+        F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    count = groups.agg(F.count("*").alias("groups"), F.sum("n").alias("pages")).first()
     other = F.when((F.col("first") != F.col("page_id")), F.col("first"))
-    rows = known.join(groups, "digest", "left").withColumn("refers_to", other).withColumn(
+    # Payloads stay where they are unless the list of repeated digests is too large to broadcast.
+    rows = counted_lookup(known, groups, "digest", ["first"], rows=count["groups"], fact_rows=count["pages"] or 0, row_bytes=128,
+                          spread_by=["page_id", "url"]).withColumn("refers_to", other).withColumn(
         "payload", F.when(F.col("refers_to").isNull(), F.col("payload"))).drop("first")
     return materialize(rows.mapInArrow(_write(folder, file_bytes), "name string, bytes long"))
 
@@ -160,23 +163,105 @@ def members(source, size: int, start: int, end: int) -> Iterator[bytes]:
             start = record_found[1]
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by their lower-case names; of repeated ones the first."""
+    found, last = {}, None
+    for line in head.decode("utf-8", "replace").split("\n")[1:]:
+        name, colon, value = line.partition(":")
+        if line[:1] in (" ", "\t"):
+            if last:
+                found[last] += " " + line.strip()
+        elif colon:
+            name = name.strip().lower()
+            last = name if name not in found else None
+            found.setdefault(name, value.strip())
+    return found
+
+
+def _joined_chunks(body: bytes) -> bytes | None:
+    """A body sent in chunks, put together; None if it is not in chunks."""
+    parts, at = [], 0
+    while True:
+        end = body.find(b"\r\n", at)
+        size = body[at:end].split(b";")[0].strip() if end >= 0 else b""
+        if not size or size.strip(b"0123456789abcdefABCDEF"):
+            return None
+        length = int(size, 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[end + 2 : end + 2 + length])
+        at = end + 2 + length + 2
+
+
+def _unpacked(body: bytes) -> bytes | None:
+    """A gzip or deflate body unpacked, also when it was cut off; None if it is neither."""
+    for wbits in (47, -15):
+        unpacker = zlib.decompressobj(wbits)
+        try:
+            return unpacker.decompress(body)
+        except zlib.error:
+            continue
+    return None
+
+
+def _plain(fields: dict[str, str], body: bytes) -> bytes:
+    """The payload of an HTTP message; crawlers may keep the fields but store it plain already."""
+    if "chunked" in fields.get("transfer-encoding", "").lower():
+        joined = _joined_chunks(body)
+        body = body if joined is None else joined
+    if body and fields.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
+        unpacked = _unpacked(body)
+        body = body if unpacked is None else unpacked
+    return body
+
+
+def _number(text: str | None) -> int | None:
+    """A whole number that fits 64 bits; None for anything else."""
+    digits = (text or "").removeprefix("-")
+    found = int(text) if digits.isascii() and digits.isdigit() and len(digits) < 20 else None
+    return found if found is not None and -(2**63) <= found < 2**63 else None
+
+
+def _sha1_hex(digest: str | None) -> str | None:
+    """A labelled SHA-1 digest in either usual spelling as hex; None for other digests."""
+    label, _, value = (digest or "").partition(":")
+    try:
+        raw = bytes.fromhex(value) if len(value) == 40 else base64.b32decode(value.upper())
+    except ValueError:
+        return None
+    return raw.hex() if label.lower() in ("sha1", "sha-1") and len(raw) == 20 else None
+
+
 def parse(data: bytes) -> dict:
-    """Headers, payload digest and size of a record; a response's are taken from its payload."""
+    """Ids, type, payload, payload digest and payload size of a record of any type.
+
+    The payload of an HTTP message is its body, put together and unpacked; that of other
+    records is their whole block. A revisit has none, its digest and size are as declared
+    (null if they are not). ``page_id`` and ``refers_to`` are null in archives of others,
+    where ``record_id`` and ``refers_to_record`` link records.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    page, first = fields.get("Page"), fields.get("Refers-To-Page")
-    size = int(next(line for line in http.split(b"\r\n") if line.startswith(b"Content-Length"))[16:])
-    digest = base64.b32decode(fields["WARC-Payload-Digest"][5:]).hex()
-    if fields["WARC-Type"] == "response":
+    fields = _fields(head)
+    length = _number(fields.get("content-length"))
+    block = rest.removesuffix(b"\r\n\r\n") if length is None else rest[:length]
+    kind, http = fields.get("warc-type", "").lower(), {}
+    payload = block
+    if fields.get("content-type", "").lower().startswith("application/http") or block.startswith(b"HTTP/"):
+        top, _, body = block.partition(b"\r\n\r\n")
+        http = _fields(top)
+        payload = _plain(http, body)
+    if kind == "revisit":
+        payload, size, digest = None, _number(http.get("content-length")), _sha1_hex(fields.get("warc-payload-digest"))
+    else:
         size, digest = len(payload), hashlib.sha1(payload).hexdigest()
-    return {"page_id": None if page is None else int(page), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
-            "payload_bytes": size, "payload_digest": digest, "refers_to": None if first is None else int(first),
-            "payload": payload if fields["WARC-Type"] == "response" else None}
+    return {"page_id": _number(fields.get("page")), "url": fields.get("warc-target-uri"), "record_type": kind, "payload_bytes": size,
+            "payload_digest": digest, "refers_to": _number(fields.get("refers-to-page")), "record_id": fields.get("warc-record-id"),
+            "refers_to_record": fields.get("warc-refers-to"), "payload": payload}
 
 
 _RECORD = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64()),
-                     ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
+                     ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("record_id", pa.string()),
+                     ("refers_to_record", pa.string()), ("payload", pa.binary())])
 
 
 def _read(folder: str, columns: list[str]):
@@ -203,7 +288,9 @@ def _read(folder: str, columns: list[str]):
 def read_archives(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES, payload: bool = True) -> DataFrame:
     """Every record of ``files(name, bytes)`` below ``folder``, with its payload unless told otherwise.
 
-    Files are read in ranges of ``split_bytes`` by different tasks.
+    Reads the archives of any crawler that compresses each record for itself, as is usual;
+    ``parse`` tells what each record gives. Files are read in ranges of ``split_bytes`` by
+    different tasks.
     """
     starts = F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes))
     splits = files.select("name", "bytes", F.explode(starts).alias("start"), F.lit(split_bytes).alias("length"))

@@ -5,6 +5,7 @@ import hashlib
 import io
 import os
 import random
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -65,6 +66,44 @@ def test_archives_are_read_alike_in_any_split(spark):
         assert gzip.decompress(source.read()).startswith(b"WARC/1.1\r\n")
 
 
+def _foreign_record(kind: str, block: bytes, *more: str) -> bytes:
+    head = "\r\n".join(["WARC/1.0", f"warc-type: {kind}", f"WARC-RECORD-ID:<urn:uuid:{kind}>", *more, f"content-length:   {len(block)}"])
+    return gzip.compress(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+
+def test_archives_of_other_crawlers_are_read_alike_in_any_split(spark):
+    page = b"<p>" + bytes(range(256)) * 9
+    packed = gzip.compress(page)
+    chunks = b"".join(b"%x;note=1\r\n%s\r\n" % (len(c), c) for c in (packed[:100], packed[100:])) + b"0\r\n\r\n"
+    http = "Content-Type: application/http; msgtype=response"
+    sha1 = hashlib.sha1(page).digest()
+    # Made-up records as other crawlers write them.
+    records = {
+        "warcinfo": (_foreign_record("warcinfo", b"software: other\r\n", "Content-Type: application/warc-fields"), b"software: other\r\n"),
+        "request": (_foreign_record("request", b"GET / HTTP/1.1\r\nhost: x.example\r\n\r\n", http), b""),
+        "response": (_foreign_record("response", b"HTTP/1.1 200 OK\r\ntransfer-encoding: chunked\r\nCONTENT-encoding: gzip\r\n\r\n" + chunks,
+                                     http, "WARC-Target-URI: http://x.example/"), page),
+        "resource": (_foreign_record("resource", page, "Content-Type: text/html", "x-folded: a", " b"), page),
+        "metadata": (_foreign_record("metadata", b""), b""),
+        "revisit": (_foreign_record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", http, "WARC-Refers-To: <urn:uuid:response>",
+                                    f"WARC-Payload-Digest: sha1:{sha1.hex()}"), None),
+    }
+    # The fields may tell of an encoding that the crawler has already taken off.
+    plain = _foreign_record("response", b"HTTP/1.1 200 OK\r\ncontent-encoding: gzip\r\ntransfer-encoding: chunked\r\n\r\n" + page, http)
+    data = b"".join(r for r, _ in records.values()) + plain
+    folder = tempfile.mkdtemp(prefix="archive-", dir=checkpoint_root(spark).removeprefix("file:"))
+    with open(os.path.join(folder, "other.warc.gz"), "wb") as out:
+        out.write(data)
+    files = spark.createDataFrame([("other.warc.gz", len(data))], "name string, bytes long")
+    want = sorted([(kind, payload) for kind, (_, payload) in records.items()] + [("response", page)], key=str)
+    for split in (61, 700, 10_000_000):
+        found = warc.read_archives(files, folder, split_bytes=split).collect()
+        assert sorted([(r.record_type, None if r.payload is None else bytes(r.payload)) for r in found], key=str) == want
+    again = next(r for r in found if r.record_type == "revisit")
+    assert (again.payload_digest, again.payload_bytes, again.refers_to_record) == (sha1.hex(), None, "<urn:uuid:response>")
+    assert {r.page_id for r in found} == {None}
+
+
 def test_archives_inside_records_are_not_records():
     inner = gzip.compress(b"WARC/1.1\r\ninner", 0)
     data = b"".join(gzip.compress(b"WARC/1.1\r\n" + body, 0) for body in (b"one", inner + b"tail", b"three"))
