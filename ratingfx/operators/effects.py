@@ -77,6 +77,11 @@ class EffectTables:
         """Rows of one table (tables are materialised, so this is cheap)."""
         return self._stats(path)[0]
 
+    @property
+    def row_bytes(self) -> int:
+        """Estimated bytes of one table row in memory."""
+        return 48 + 8 * len(self.lams)
+
     def table(self, path: Path) -> DataFrame:
         return self.tables[tuple(path)]
 
@@ -105,7 +110,7 @@ def _lookup(df: DataFrame, fitted: "EffectTables", path: Path, alias: str) -> Da
     table = fitted.tables[path].select(key, "n", F.col("eff").alias(alias))
     return counted_lookup(
         df, table, key, [alias], rows=fitted.row_count(path), fact_rows=fitted.fitted_rows(path),
-        row_bytes=48 + 8 * len(fitted.lams), spread_by=others[:2] or [key], null_safe=key in NULLABLE_KEYS,
+        row_bytes=fitted.row_bytes, spread_by=others[:2] or [key], null_safe=key in NULLABLE_KEYS,
         max_bytes=DEFAULT_BROADCAST_BYTES, hot_share=HOT_KEY_SHARE,
     )
 
@@ -141,10 +146,8 @@ def fit_effect_tables(rows: DataFrame, orders: list[Path], lams=LAMBDA_GRID, mu:
     key_cols = sorted({EFFECT_KEYS[e] for p in needed for e in p})
     base = rows.select(*key_cols, (F.col(rating) - F.lit(fitted.mu)).alias("_r"))
     for path in needed:
-        joined = base
         earlier = prefixes(path)[:-1]
-        for prev in earlier:
-            joined = _lookup(joined, fitted, prev, effect_column(prev))
+        joined = with_effects(base, fitted, earlier)
         key = EFFECT_KEYS[path[-1]]
         # Wide aggregates are written as SQL text: one expression per slot, each
         # parsed in the JVM, instead of thousands of small Column calls.
@@ -160,10 +163,14 @@ def fit_effect_tables(rows: DataFrame, orders: list[Path], lams=LAMBDA_GRID, mu:
 
 
 def with_effects(rows: DataFrame, fitted: EffectTables, paths: list[Path]) -> DataFrame:
-    """Join the effect arrays of ``paths`` to ``rows`` as ``_e_<path>`` columns."""
+    """Join the effect arrays of ``paths`` to ``rows`` as ``_e_<path>`` columns.
+
+    A table that is too large to broadcast needs a shuffle of the rows. It comes first, so
+    that the rows do not yet carry the arrays of the other tables.
+    """
     joined = rows
-    for path in paths:
-        joined = _lookup(joined, fitted, tuple(path), effect_column(tuple(path)))
+    for path in sorted(map(tuple, paths), key=lambda p: fitted.row_count(p) * fitted.row_bytes <= DEFAULT_BROADCAST_BYTES):
+        joined = _lookup(joined, fitted, path, effect_column(path))
     return joined
 
 

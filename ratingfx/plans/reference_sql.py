@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for checking the jobs on small data.
 
 Each ``<step>.sql`` file beside this module is the body of one named step over
-the input tables (``ratings``, ``films``, ``rating_lines``, ``film_lines``)
+the input tables (``ratings``, ``films``, ``rating_lines``, ``film_lines``, ``rating_feed``)
 or over earlier steps. ``compose`` chains the steps a query needs into one
 ``WITH`` statement. The SQL states what a job returns in the most direct way,
 for example by repeating the train rows once per penalty; it is a test oracle,
@@ -27,6 +27,7 @@ STEPS = {
     "final_predictions": ("final_model_effects", "modelling_splits"),
     "parsed_rating_lines": (),
     "parsed_film_lines": (),
+    "merged_catalogue": ("parsed_film_lines",),
 }
 
 

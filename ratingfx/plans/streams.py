@@ -17,7 +17,7 @@ from ratingfx.runtime import files_at
 from ratingfx.streaming import jobs
 
 # Raised when a change of a stream's query makes its earlier checkpoints unreadable.
-STREAM_VERSIONS = {"ingest": 1, "weekly": 1, "per_film": 1, "scores": 1, "append": 1}
+STREAM_VERSIONS = {"ingest": 1, "weekly": 1, "per_film": 1, "scores": 1, "append": 1, "closed_weeks": 1}
 
 
 def _runs(ws: Workspace, stream: str, table: str) -> list[str]:
@@ -57,6 +57,14 @@ def stream_ratings_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     return _key_stats(spark, data_dir, "per_film", "item_id")
 
 
+def stream_closed_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's mean rating, published once when no timely rating can arrive any more."""
+    ws = Workspace(spark, data_dir)
+    run = _runs(ws, "closed_weeks", "rating_feed")[-1]
+    weeks, _ = jobs.closed_weeks_stream(spark, ws.data_dir, "rating_feed.parquet", ws.state, run, ws.state_path(run, "_checkpoint"))
+    return weeks
+
+
 def stream_score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving valid rating scored by the already fitted final model."""
     ws = Workspace(spark, data_dir)
@@ -102,6 +110,15 @@ FROM valid_ratings GROUP BY 1""",
     "valid_ratings",
 )
 
+STREAM_CLOSED_WEEKS_SQL = """SELECT make_timestamp(week * 1000000) AS week, count(*) AS n, avg(rating) AS avg_rating
+FROM (
+  SELECT rating, CAST(floor((ts + 43200) / 604800) * 604800 + 259200 AS BIGINT) AS week
+  FROM rating_feed
+  WHERE item_id IS NOT NULL AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) AND delivered - ts <= 2592000
+)
+WHERE week + 2894400 <= (SELECT max(delivered) FROM rating_feed)
+GROUP BY week"""
+
 STREAM_RATINGS_PER_FILM_SQL = compose(
     "SELECT item_id, count(*) AS n, avg(rating) AS avg_rating FROM valid_ratings GROUP BY item_id",
     "valid_ratings",

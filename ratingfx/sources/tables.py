@@ -14,6 +14,9 @@ RATINGS_SCHEMA = T.StructType(
     ]
 )
 
+# Ratings with the epoch second at which each one arrived.
+FEED_SCHEMA = T.StructType([*RATINGS_SCHEMA.fields, T.StructField("delivered", T.LongType())])
+
 FILMS_SCHEMA = T.StructType(
     [
         T.StructField("item_id", T.LongType()),
@@ -32,6 +35,7 @@ LINES_SCHEMA = T.StructType(
 
 SCHEMAS = {
     "ratings": RATINGS_SCHEMA,
+    "rating_feed": FEED_SCHEMA,
     "films": FILMS_SCHEMA,
     "rating_lines": LINES_SCHEMA,
     "film_lines": LINES_SCHEMA,

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratingfx.functions.time import nearest_week
+from ratingfx.functions.time import HALF_WEEK, nearest_week
 from ratingfx.operators import effects as fx
 from ratingfx.operators.quality import is_valid
 from ratingfx.plans.store import TableStore
 from ratingfx.sources.lines import PARSED_RATING_COLUMNS, parse_rating_lines
-from ratingfx.sources.tables import LINES_SCHEMA, RATINGS_SCHEMA
+from ratingfx.sources.tables import FEED_SCHEMA, LINES_SCHEMA, RATINGS_SCHEMA
 from ratingfx.streaming.sinks import BatchSink, run_available
 
 PARSED_SCHEMA = T.StructType(
@@ -47,6 +47,16 @@ SCORED_SCHEMA = T.StructType(
     ]
 )
 
+WEEK_SCHEMA = T.StructType(
+    [
+        T.StructField("week", T.TimestampType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("total", T.DoubleType()),
+    ]
+)
+# A rating that arrives later than this after it was given counts for no week.
+LATEST_SECONDS = 30 * 24 * 3600
+
 
 def _source(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
             max_files_per_trigger: int | None) -> DataFrame:
@@ -136,6 +146,45 @@ def running_key_stats(spark: SparkSession, folder: str, pattern: str, key: str,
     return latest.select(key, F.col("s.n").alias("n"), (F.col("s.total") / F.col("s.n")).alias("avg_rating"))
 
 
+def closed_weeks_stream(spark: SparkSession, folder: str, pattern: str, store: TableStore, prefix: str, checkpoint: str,
+                        latest_seconds: int = LATEST_SECONDS,
+                        max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(weeks with the count and mean of their timely ratings, late ratings) of an arriving feed.
+
+    The feed is in order of ``delivered``. A week closes once nothing that arrives can still be
+    timely for it, and is then published once. What later batches need are the sums of the
+    open weeks, at most a few rows, which every batch writes anew. Valid ratings that
+    arrive more than ``latest_seconds`` after they were given are kept unchanged in a table of
+    their own. Ratings outside the years 1 to 9999 belong to no week.
+    """
+    sink = BatchSink(store, prefix)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if sink.committed(batch_id, "open"):
+            return
+        batch = batch.persist()
+        valid, late = batch.where(is_valid()), F.col("ts") < F.col("delivered") - latest_seconds
+        sink.write(valid.where(late), batch_id, "late")
+        before = store.get_values(sink.name(batch_id - 1, "newest")) or {"delivered": None}
+        times = [before["delivered"], batch.agg(F.max("delivered")).first()[0]]
+        newest = max((t for t in times if t is not None), default=None)
+        store.put_values(sink.name(batch_id, "newest"), {"delivered": newest})
+        sums = valid.where(~late).withColumn("week", nearest_week(F.col("ts"))).where("week is not null").groupBy("week").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+        if sink.committed(batch_id - 1, "open"):
+            sums = sums.unionByName(store.read(sink.name(batch_id - 1, "open"))).groupBy("week").agg(
+                F.sum("n").alias("n"), F.sum("total").alias("total"))
+        closed = F.coalesce(F.unix_seconds("week") + HALF_WEEK + latest_seconds <= F.lit(newest).cast("long"), F.lit(False))
+        sink.write(sums.where(closed), batch_id, "closed")
+        # Written last: it marks the batch as done.
+        sink.write(sums.where(~closed), batch_id, "open")
+        batch.unpersist()
+
+    run_available(spark, _source(spark, folder, pattern, FEED_SCHEMA, max_files_per_trigger), handle, checkpoint)
+    weeks = sink.read(WEEK_SCHEMA, "closed").select("week", "n", (F.col("total") / F.col("n")).alias("avg_rating"))
+    return weeks, sink.read(FEED_SCHEMA, "late")
+
+
 def score_ratings_stream(spark: SparkSession, folder: str, pattern: str, model: fx.EffectTables,
                          order: tuple[str, ...], films: DataFrame, store: TableStore, prefix: str,
                          checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:

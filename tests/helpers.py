@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 
-TABLES = ("ratings", "films", "rating_lines", "film_lines")
+TABLES = ("ratings", "films", "rating_lines", "film_lines", "rating_feed")
 
 
 def duckdb_over(folder: str):

@@ -82,3 +82,24 @@ def test_stream_running_counts_equal_batch(spark, store):
         got["n"].isNull() | expected["n"].isNull() | (got["n"] != expected["n"])
     )
     assert joined.count() == 0
+
+
+def test_weeks_close_once_whatever_the_batches(spark, store):
+    from ratingfx.plans import streams
+
+    folder = data_dir("odd")
+    feed = spark.read.parquet(f"{folder}/rating_feed.parquet")
+    root = f"{checkpoint_root(spark)}/ratingfx-tests/{uuid.uuid4().hex}"
+    cuts = [0, *feed.approxQuantile("delivered", [0.2, 0.21, 0.7], 0.0), 2**62]
+    seen = set()
+    for low, high in zip(cuts, cuts[1:]):
+        feed.where((F.col("delivered") >= low) & (F.col("delivered") < high)).coalesce(1).write.mode("append").parquet(f"{root}/feed")
+        weeks, late = jobs.closed_weeks_stream(spark, root, "feed", store, "weeks", f"{root}/checkpoint")
+        now = {tuple(r) for r in weeks.collect()}
+        assert seen <= now and len(now) == weeks.select("week").distinct().count()
+        seen = now
+    assert seen == {tuple(r) for r in streams.stream_closed_weeks(spark, folder).collect()} and seen
+    from ratingfx.operators.quality import is_valid
+
+    expected = feed.where(is_valid() & (F.col("delivered") - F.col("ts") > 30 * 86400))
+    assert late.count() == expected.count() > 0 and late.exceptAll(expected).count() == 0

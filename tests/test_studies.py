@@ -120,7 +120,7 @@ def test_updated_effects_equal_a_full_refit(spark):
     ws = Workspace(spark, folder)
     table = studies.update_effects_from_delivery(spark, folder).toPandas().assign(genres=lambda t: t.genres.fillna("(null)"))
     old = prepare.enriched_ratings(ws).select(*studies.MODEL_COLUMNS).toPandas()
-    new = deliveries.with_model_keys(ws, deliveries.ingested_ratings(ws)).select(*studies.MODEL_COLUMNS).toPandas()
+    new = deliveries.with_model_keys(deliveries.ingested_ratings(ws), ws.table("films")).select(*studies.MODEL_COLUMNS).toPandas()
     old, new = (t.assign(genres=t.genres.fillna("(null)")) for t in (old, new))
     mu, lam = modelling.train_mean(ws), modelling.chosen(ws)["full"] or 0.0
     before, after = in_order(old, mu, lam), in_order(pd.concat([old, new]), mu, lam)
