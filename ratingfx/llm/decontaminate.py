@@ -11,14 +11,16 @@ run of known words, and runs shorter than the shortest window are left out.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratingfx.llm.batches import slices
+from ratingfx.runtime import materialize
 
 WINDOW_WORDS = 10
 # Shorter items, such as "yes", are common speech: cutting them out would harm clean texts.
@@ -198,37 +200,65 @@ class Phrases:
         return [hit[a : b - 1] for a, b in zip(offsets[:-1], offsets[1:])], items
 
 
-def _phrase_blocks(benchmark: DataFrame, size: int, least_words: int = 1) -> list[Phrases]:
-    """The items of ``least_words`` or more in blocks of bounded size, each small enough to send to every task."""
+def _phrase_blocks(benchmark: DataFrame, size: int, least_words: int = 1) -> tuple[int, Callable[[int], Phrases]]:
+    """How many blocks of bounded size the items fill, and a reader of one block.
+
+    Items of fewer than ``least_words`` words are left out.
+    """
     rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(total // BLOCK_BYTES) + 1
     split = rows.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks)))
-    return [Phrases([(r.item_id, r.text) for r in split.where(F.col("block") == b).collect() if len(words(r.text)) >= least_words], size) for b in range(blocks)]
 
+    def read(block: int) -> Phrases:
+        items = split.where(F.col("block") == block).collect()
+        return Phrases([(r.item_id, r.text) for r in items if len(words(r.text)) >= least_words], size)
+
+    return blocks, read
 
-def _found(texts: list[list[bytes]], blocks: list[Phrases]) -> tuple[list[np.ndarray], list[set[str]]]:
-    masks, names = None, [set() for _ in texts]
-    for phrases in blocks:
-        more, items = phrases.occurrences(texts)
-        masks = more if masks is None else [a | b for a, b in zip(masks, more)]
-        for known, found in zip(names, items):
-            known.update(phrases.items[i] for i in found if phrases.items[i] is not None)
-    return masks, names
 
+# What the search adds to a row: words, words that are hit, these as bits, and the items found.
+_MARKS = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
+                       T.StructField("hit", T.BinaryType()), T.StructField("items", T.ArrayType(T.StringType()))])
 
-def _report(blocks):
+
+def _mark(phrases, columns: list[str]):
+    """``columns`` and the marks of each row after the search for one more block of phrases."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SHARD_ROWS):
             texts = [words(text) for text in part.column("text").to_pylist()]
-            masks, names = _found(texts, blocks.value)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id"), "n_words": [len(t) for t in texts],
-                "n_hit": [int(m.sum()) for m in masks], "items": pa.array([sorted(n) for n in names], pa.list_(pa.string()))})
+            hits, names = [], []
+            for mask, found, hit, known in zip(*phrases.value.occurrences(texts), *(part.column(c).to_pylist() for c in ("hit", "items"))):
+                bits = np.packbits(mask)
+                hits.append(bits if hit is None else bits | np.frombuffer(hit, dtype=np.uint8))
+                names.append(sorted({phrases.value.items[i] for i in found}.union(known or []) - {None}))
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c) for c in columns), pa.array([len(t) for t in texts], pa.int64()),
+                 pa.array([int(np.bitwise_count(h).sum()) for h in hits], pa.int64()),
+                 pa.array([h.tobytes() for h in hits], pa.binary()), pa.array(names, pa.list_(pa.string()))],
+                names=[*columns, *_MARKS.names])
 
     return run
 
 
+def _marked(docs: DataFrame, benchmark: tuple[int, Callable[[int], Phrases]], columns: list[str]) -> DataFrame:
+    """``columns`` of ``docs`` with their marks, from one pass for each block of phrases.
+
+    The driver and the tasks hold one block at a time, so a benchmark may have any size.
+    """
+    blocks, read = benchmark
+    marked = docs.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _MARKS])
+    for block in range(blocks):
+        last = block == blocks - 1
+        kept = columns if last else docs.columns
+        phrases = docs.sparkSession.sparkContext.broadcast(read(block))
+        marked = marked.mapInArrow(_mark(phrases, kept), T.StructType([*docs.select(*kept).schema, *_MARKS]))
+        if not last:
+            marked = materialize(marked)
+            phrases.unpersist()
+    return marked
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``(doc_id, n_words, n_hit, items)`` for each row of ``docs(doc_id, text)``.
 
@@ -237,9 +267,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     with occurring windows. Null texts have no words. Occurrences in items without an id
     count as hits but are not listed.
     """
-    blocks = docs.sparkSession.sparkContext.broadcast(_phrase_blocks(benchmark, window))
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _report(blocks), "doc_id long, n_words long, n_hit long, items array<string>")
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return _marked(rows, _phrase_blocks(benchmark, window), ["doc_id"]).drop("hit")
 
 
 def without_spans(text: str, hit: np.ndarray) -> str:
@@ -256,13 +285,23 @@ def without_spans(text: str, hit: np.ndarray) -> str:
 _LOWER = {code: code + 32 for code in range(0x41, 0x5B)}
 
 
-def _clean(blocks):
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with the marked words cut out of their texts."""
+    for part in slices(batches, SHARD_ROWS):
+        texts = part.column("text").to_pylist()
+        for i, (count, hit) in enumerate(zip(part.column("n_hit").to_pylist(), part.column("hit").to_pylist())):
+            if count:
+                texts[i] = without_spans(texts[i], np.unpackbits(np.frombuffer(hit, dtype=np.uint8)).astype(bool)[: len(words(texts[i]))])
+        yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, part.schema.field("text").type)], names=["row", "text"])
+
+
+def _clean(phrases):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SHARD_ROWS):
             texts = part.column("text").to_pylist()
             pending = list(range(len(texts)))
             while pending:
-                masks, _ = _found([words(texts[i]) for i in pending], blocks.value)
+                masks, _ = phrases.value.occurrences([words(texts[i]) for i in pending])
                 hit = [(i, mask) for i, mask in zip(pending, masks) if mask.any()]
                 for i, mask in hit:
                     texts[i] = without_spans(texts[i], mask)
@@ -281,8 +320,15 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_
     All rows and columns are returned. Cutting is repeated until no window occurs. Items of
     fewer than ``least_words`` words are not cut out.
     """
-    blocks = docs.sparkSession.sparkContext.broadcast(_phrase_blocks(benchmark, window, least_words))
-    return docs.mapInArrow(_clean(blocks), docs.schema)
+    blocks, read = _phrase_blocks(benchmark, window, least_words)
+    if blocks == 1:
+        return docs.mapInArrow(_clean(docs.sparkSession.sparkContext.broadcast(read(0))), docs.schema)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    while True:
+        marked = materialize(_marked(rows, (blocks, read), ["row", "text"]))
+        if marked.where("n_hit > 0").isEmpty():
+            return marked.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+        rows = marked.mapInArrow(_cut, rows.schema)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

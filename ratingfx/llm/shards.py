@@ -99,6 +99,17 @@ def cut_runs(rows: DataFrame, order: list[str], shards: int = SHARDS) -> DataFra
         "_part", "_row", "_before", "_total", "_place")
 
 
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write ``placed``, rows with ``shard`` and ``slot``, as Parquet files in a folder for each shard.
+
+    Every file holds neighbouring slots, so its statistics span narrow ranges of all
+    dimensions of the curve, and a filter on any of them skips most files. ``folder`` must
+    not exist yet.
+    """
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
+
+
 def _up_to(column: str | None):
     from pyspark.sql import Window
 

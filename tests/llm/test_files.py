@@ -1,5 +1,6 @@
 """Chat packs, web archives and shards as exact round trips on small odd rows."""
 
+import glob
 import gzip
 import hashlib
 import io
@@ -7,6 +8,7 @@ import os
 import random
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ratingfx.llm import chat, shards, warc
@@ -132,6 +134,27 @@ def test_runs_are_even_and_gapless(spark):
         assert max(sizes) - min(sizes) <= 1
 
 
+def test_filters_skip_most_shard_files(spark):
+    rng = random.Random(8)
+    rows = spark.createDataFrame([tuple(rng.randrange(1000) for _ in range(3)) for _ in range(20_000)], "a long, b long, c long")
+    placed = shards.cut_runs(shards.curve_positions(rows, {c: F.col(c) for c in "abc"}), ["curve"], 64)
+    folder = f"{checkpoint_root(spark).removeprefix('file:')}/shards-test-{rng.random()}"
+    shards.write_shards(placed, folder)
+    files = [pq.ParquetFile(p).metadata for p in glob.glob(f"{folder}/shard=*/*.parquet")]
+    assert sum(f.num_rows for f in files) == 20_000 and len(files) >= 64
+
+    def read(*columns: str) -> float:
+        """Share of the files that may hold values from 500 to 520 in all ``columns``."""
+        def may(file, column):
+            stats = [file.row_group(g).column(file.schema.names.index(column)).statistics for g in range(file.num_row_groups)]
+            return min(s.min for s in stats) <= 520 and max(s.max for s in stats) >= 500
+
+        return sum(all(may(f, c) for c in columns) for f in files) / len(files)
+
+    assert max(read(c) for c in "abc") < 0.5 and read("a", "b") < 0.25 and read("a", "b", "c") < 0.1
+    assert spark.read.parquet(folder).select("a", "b", "c").exceptAll(rows).count() == 0
+
+
 def test_curve_positions_of_missing_and_equal_values(spark):
     rows = spark.createDataFrame([(None, 1), (5, 1), (5, 1), (9, None)], "a long, b long")
     found = shards.curve_positions(rows, {"a": F.col("a"), "b": F.col("b")}).collect()
