@@ -70,6 +70,21 @@ def test_large_lookups_read_their_rows_once(spark, tmp_path, monkeypatch):
     assert sorted(map(str, joined.collect())) == want
 
 
+def test_no_effect_array_passes_through_the_shuffle_of_a_large_lookup(spark, monkeypatch):
+    rows = _rows(spark)
+    fitted = fx.fit_effect_tables(rows, [("item", "user")], lams=fx.LAMBDA_GRID, mu=3.0)
+    monkeypatch.setattr(fx, "DEFAULT_BROADCAST_BYTES", 1000 * fitted.row_bytes)
+    fitted.rows[("item", "user")] = (10_000, fitted.fitted_rows(("item", "user")))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(fx.with_effects(rows, fitted, [("item",), ("item", "user")]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The user table is joined below the film table, whose arrays are added last.
+    assert plan.index("BroadcastHashJoin [item_id") < plan.index("SortMergeJoin")
+
+
 def test_rows_of_a_hot_key_are_spread_over_tasks(spark):
     from ratingfx.runtime import counted_lookup
 
