@@ -7,7 +7,7 @@ layer weighs these.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 
@@ -49,6 +49,19 @@ class ConvNet:
         self.offsets = [np.zeros(self.filters, dtype=np.float32) for _ in self.widths]
         self.weights = rng.normal(0, 0.3, self.filters * len(self.widths)).astype(np.float32)
 
+    def parameters(self) -> np.ndarray:
+        """All parameters in one row of numbers, as ``with_parameters`` takes them."""
+        return np.concatenate([p.ravel() for p in (self.table, *self.kernels, *self.offsets, self.weights)] + [[self.bias]])
+
+    def with_parameters(self, values: np.ndarray) -> ConvNet:
+        """A network of the same shape with other parameters."""
+        other, at = replace(self), 0
+        for p in (other.table, *other.kernels, *other.offsets, other.weights):
+            p[...] = values[at : at + p.size].reshape(p.shape)
+            at += p.size
+        other.bias = float(values[at])
+        return other
+
     def _windows(self, ids: np.ndarray) -> list[np.ndarray]:
         vectors = self.table[ids[:, 0]]
         for column in ids.T[1:]:
