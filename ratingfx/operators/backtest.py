@@ -37,7 +37,7 @@ def errors_by_year(rows: DataFrame, order: fx.Path, lam: float, persist: fx.Pers
     numbers = F.create_map(*[F.lit(x) for i, y in enumerate(years) for x in (y["_year"], i)])
     base = dated.select(*[fx.EFFECT_KEYS[e] for e in order], "rating", "_year", numbers[F.col("_year")].alias("_y"))
 
-    fitted = fx.EffectTables(mu=0.0, lams=tuple(float(y["_year"]) for y in years))
+    fitted = fx.EffectTables(mu=0.0, lams=tuple(float(y["_year"]) for y in years), penalties=False)
     paths = fx.prefixes(order)
     columns = [fx.effect_column(p) for p in paths]
     for i, path in enumerate(paths):

@@ -85,6 +85,24 @@ def test_no_effect_array_passes_through_the_shuffle_of_a_large_lookup(spark, mon
     assert plan.index("BroadcastHashJoin [item_id") < plan.index("SortMergeJoin")
 
 
+def test_first_effect_is_looked_up_as_one_sum_for_all_penalties(spark, monkeypatch):
+    rows = _rows(spark)
+    fitted = fx.fit_effect_tables(rows, [("item",)], lams=fx.LAMBDA_GRID, mu=3.0)
+    want = {r["item_id"]: r["eff"] for r in fitted.table(("item",)).collect()}
+    # Room for a few numbers per film, but not for one per film and penalty.
+    fitted.rows[("item",)] = (1000, fitted.fitted_rows(("item",)))
+    monkeypatch.setattr(fx, "DEFAULT_BROADCAST_BYTES", 100 * 1000)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = fx.with_effects(rows, fitted, [("item",)])
+        assert "SortMergeJoin" not in _plan(found)
+        for r in found.select("item_id", fx.effect_column(("item",))).distinct().collect():
+            assert all(abs(a - b) < 1e-12 for a, b in zip(r[1], want[r[0]], strict=True))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_rows_of_a_hot_key_are_spread_over_tasks(spark):
     from ratingfx.runtime import counted_lookup
 
