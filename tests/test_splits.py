@@ -65,6 +65,19 @@ def test_boundary_inside_identical_copies(spark):
     assert out.count() == 10
 
 
+def test_a_draw_stores_little_more_than_its_rows(spark):
+    from ratingfx.runtime import checkpoint_root
+
+    def size() -> int:
+        root = spark._jvm.org.apache.hadoop.fs.Path(checkpoint_root(spark))
+        return root.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(root).getLength()
+
+    rows = spark.range(100_000).selectExpr("id % 977 AS user_id", "id % 499 AS item_id", "1D + id % 5 AS rating", "id AS ts")
+    before = size()
+    assert splits.stratified_draw(rows, 0.1, 1).where("drawn").count() == 10_000
+    assert size() - before < 40 * 100_000
+
+
 def test_draw_size_is_exact_decimal():
     assert splits.draw_size(30, 0.1) == 3
     assert splits.draw_size(15, 0.2) == 3
