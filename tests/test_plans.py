@@ -4,6 +4,7 @@ of any size costs the same number of Spark jobs."""
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -85,6 +86,30 @@ def test_no_effect_array_passes_through_the_shuffle_of_a_large_lookup(spark, mon
     assert plan.index("BroadcastHashJoin [item_id") < plan.index("SortMergeJoin")
 
 
+def test_ratings_are_dealt_by_user_where_partial_sums_would_be_wider(spark, monkeypatch):
+    rows = _rows(spark)
+    plans = {}
+
+    def fit():
+        def persist(df, path):
+            plans[path] = _plan(df)
+            return df.checkpoint()
+
+        fitted = fx.fit_effect_tables(rows, [("item", "user", "genre")], lams=fx.LAMBDA_GRID, mu=3.0, persist=persist)
+        return {r["user_id"]: (r["n"], r["eff"]) for r in fitted.table(("item", "user")).collect()}
+
+    want = fit()
+    monkeypatch.setattr(fx, "DEFAULT_BROADCAST_BYTES", 0)
+    # Some users count as hot and are summed in pieces.
+    monkeypatch.setattr(fx, "HOT_KEY_SHARE", 40)
+    got = fit()
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+L, _piece", plans[("item", "user")])
+    assert got.keys() == want.keys()
+    for user, (n, effects) in got.items():
+        assert n == want[user][0]
+        assert all(abs(a - b) < 1e-9 for a, b in zip(effects, want[user][1], strict=True))
+
+
 def test_first_effect_is_looked_up_as_one_sum_for_all_penalties(spark, monkeypatch):
     rows = _rows(spark)
     fitted = fx.fit_effect_tables(rows, [("item",)], lams=fx.LAMBDA_GRID, mu=3.0)
