@@ -51,15 +51,18 @@ def errors_by_year(rows: DataFrame, order: fx.Path, lam: float, persist: fx.Pers
         table = grouped.select(fx.EFFECT_KEYS[path[-1]], "n", F.expr(f"array(CAST(NULL AS DOUBLE), {slots})").alias("eff"))
         fitted.tables[path] = persist(table, path)
 
-    tested = fx.with_effects(base.where(F.col("_y") > 0), fitted, paths)
+    tested = base.where(F.col("_y") > 0)
+    for path, column in zip(paths, columns):
+        # A tested row needs the effect of its own year alone, and carries only that to the next lookup.
+        tested = fx.with_effects(tested, fitted, [path]).withColumn(column, F.col(column)[F.col("_y")])
     mean = F.array(*[F.lit(m) for m in means])[F.col("_y")]
     error = F.col("rating") - mean
     for column in columns:
-        error = error - F.coalesce(F.col(column)[F.col("_y")], F.lit(0.0))
+        error = error - F.coalesce(F.col(column), F.lit(0.0))
     known = F.lit(True)
     for path, column in zip(paths, columns):
         if path[-1] in ("item", "user"):
-            known = known & F.col(column)[F.col("_y")].isNotNull()
+            known = known & F.col(column).isNotNull()
     squares = tested.select("_year", "_y", F.pow(error, 2).alias("_e"), F.pow(F.col("rating") - mean, 2).alias("_m"), known.alias("_known"))
     return squares.groupBy(F.col("_year").alias("year"), "_y").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("_known").alias("n_known"), F.sqrt(F.avg("_e")).alias("rmse"),

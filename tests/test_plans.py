@@ -110,6 +110,29 @@ def test_ratings_are_dealt_by_user_where_partial_sums_would_be_wider(spark, monk
         assert all(abs(a - b) < 1e-9 for a, b in zip(effects, want[user][1], strict=True))
 
 
+def test_tested_years_carry_one_value_an_effect_to_the_next_lookup(spark, monkeypatch):
+    from ratingfx.operators.backtest import errors_by_year
+
+    rows = _rows(spark).withColumn("ts", (F.col("item_id") + F.col("user_id")) % 3 * 40_000_000)
+
+    def errors():
+        return errors_by_year(rows, ("item", "user"), 1.0, lambda df, path: df.checkpoint())
+
+    want = sorted(errors().collect())
+    monkeypatch.setattr(fx, "DEFAULT_BROADCAST_BYTES", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = errors()
+        below = _plan(found).split("SortMergeJoin [user_id", 1)[1]
+        assert re.search(r"\[_y#\d+\] AS _e_item#", below)
+        got = sorted(found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(got) == len(want) > 0
+    assert all(abs(a - b) < 1e-9 for g, w in zip(got, want) for a, b in zip(g, w, strict=True))
+
+
 def test_first_effect_is_looked_up_as_one_sum_for_all_penalties(spark, monkeypatch):
     rows = _rows(spark)
     fitted = fx.fit_effect_tables(rows, [("item",)], lams=fx.LAMBDA_GRID, mu=3.0)
