@@ -114,3 +114,36 @@ def test_lookup_without_broadcast_splits_hot_keys_and_agrees(spark, monkeypatch)
     for k, v in expected_preds.items():
         assert (v is None and got_preds[k] is None) or got_preds[k] == pytest.approx(v)
     assert got_preds[(77, 1, 3.0)] is None
+
+
+def test_weeks_and_genres_share_one_lookup_of_users(spark, monkeypatch):
+    rows = [(u, u * i % 7, (u + 3 * i) % 10 / 2, w if (w := (u * i) % 4) else None, [None, "A", "B"][i % 3])
+            for u in range(12) for i in range(1, 9)]
+    lams = (0.0, 2.0)
+    expected = {}
+    for lam in lams:
+        def fit(rest, key):
+            groups = {}
+            for row, r in zip(rows, rest):
+                groups.setdefault(row[key], []).append(r)
+            return {k: sum(r for r in found if r is not None) / (len(found) + lam) if set(found) != {None} else None
+                    for k, found in groups.items()}
+
+        def less(rest, key, effects):
+            return [None if r is None or key == 3 and row[3] is None else r - effects[row[key]] for row, r in zip(rows, rest)]
+
+        rest = [r[2] - 2.5 for r in rows]
+        rest = less(rest, 1, fit(rest, 1))
+        rest = less(rest, 0, fit(rest, 0))
+        weeks, genres = fit(rest, 3), fit(rest, 4)
+        expected[lam] = weeks, genres, fit(less(rest, 3, weeks), 4)
+    looked_up = []
+    real = fx.counted_lookup
+    monkeypatch.setattr(fx, "counted_lookup", lambda df, table, key, *a, **k: looked_up.append(key) or real(df, table, key, *a, **k))
+    frame = spark.createDataFrame(rows, "user_id long, item_id long, rating double, week long, genres string")
+    fitted = fx.fit_effect_tables(frame, [("item", "user", "week", "genre"), ("item", "user", "genre")], lams=lams, mu=2.5)
+    assert looked_up.count("user_id") == 1
+    for slot, lam in enumerate(lams):
+        for path, effects in zip((("item", "user", "week"), ("item", "user", "genre"), ("item", "user", "week", "genre")), expected[lam]):
+            assert _effects(fitted, path, slot) == pytest.approx(effects)
+            assert sum(r["n"] for r in fitted.slot_table(path, slot).collect()) == len(rows)
