@@ -115,8 +115,8 @@ def loess_band(points: DataFrame, x: str, y: str, span: float = 0.75, grid: int
     )
 
 
-# Weights held at once while one series is smoothed.
-BLOCK_WEIGHTS = 1 << 20
+# Weights held at once while one series is smoothed; few enough to stay in a processor's cache.
+BLOCK_WEIGHTS = 1 << 15
 
 
 def fit_weights(xs: np.ndarray, at: np.ndarray, q: int) -> np.ndarray:
@@ -124,23 +124,28 @@ def fit_weights(xs: np.ndarray, at: np.ndarray, q: int) -> np.ndarray:
 
     The fit is written in polynomials that are orthogonal under the tricube weights of each
     row, so it is a sum of three terms and no system is solved. ``xs`` must hold at least ten
-    distinct values, of which at least five then carry weight.
+    distinct values in ascending order, of which at least five then carry weight.
     """
-    apart = np.abs(xs - at[:, None])
-    reach = np.partition(apart, q - 1, axis=1)[:, q - 1 : q]
+    # ``xs`` is sorted, so the q nearest points stand side by side: in the run whose farther end is nearest.
+    reach = np.maximum(at[:, None] - xs[: len(xs) - q + 1], xs[q - 1 :] - at[:, None]).min(axis=1)[:, None]
     t = (xs - at[:, None]) / reach
-    w = np.clip(1 - np.abs(t) ** 3, 0, None) ** 3
+    # Products, as powers of whole arrays take many times longer.
+    w = np.abs(t)
+    w = np.clip(1 - w * w * w, 0, None)
+    w = w * w * w
     found, basis = np.zeros_like(w), []
-    for power in range(3):
-        # The last entry stands for x0 itself, where t is 0.
-        column = np.concatenate((t**power, np.full((len(at), 1), 0.0**power)), axis=1)
-        for _ in range(2):
-            for other, size in basis:
-                column = column - ((w * column[:, :-1] * other[:, :-1]).sum(axis=1) / size)[:, None] * other
-        size = (w * column[:, :-1] ** 2).sum(axis=1)
-        basis.append((column, size))
-        found += (column[:, -1] / size)[:, None] * column[:, :-1]
-    return found * w
+    # The second entry stands for x0 itself, where t is 0.
+    for column, here in ((np.ones_like(t), 1.0), (t, 0.0), (t * t, 0.0)):
+        here = np.full((len(at), 1), here)
+        for _ in range(2 if basis else 0):
+            for other, there, weighted, size in basis:
+                share = np.einsum("ij,ij->i", weighted, column)[:, None] / size
+                column, here = column - share * other, here - share * there
+        weighted = w * column
+        size = np.einsum("ij,ij->i", weighted, column)[:, None]
+        basis.append((column, here, weighted, size))
+        found += here / size * weighted
+    return found
 
 
 def smooth_series(xs: np.ndarray, ys: np.ndarray, span: float, grid: int, z: float) -> tuple[np.ndarray, ...]:
@@ -152,13 +157,13 @@ def smooth_series(xs: np.ndarray, ys: np.ndarray, span: float, grid: int, z: flo
         rows = fit_weights(xs, xs[start : start + step], q)
         rss += float(((ys[start : start + step] - rows @ ys) ** 2).sum())
         trace += float(rows[np.arange(len(rows)), start + np.arange(len(rows))].sum())
-        squares += float((rows**2).sum())
+        squares += float(np.vdot(rows, rows))
     free = m - 2 * trace + squares
     deviation = np.sqrt(rss / free) if free > 1e-9 else np.nan
     at = xs[0] + (xs[-1] - xs[0]) * np.arange(grid) / max(1, grid - 1)
     parts = [fit_weights(xs, at[start : start + step], q) for start in range(0, grid, step)]
     fit = np.concatenate([rows @ ys for rows in parts])
-    half = z * deviation * np.concatenate([np.sqrt((rows**2).sum(axis=1)) for rows in parts])
+    half = z * deviation * np.concatenate([np.sqrt(np.einsum("ij,ij->i", rows, rows)) for rows in parts])
     return at, fit, fit - half, fit + half
 
 

@@ -86,3 +86,18 @@ def test_trends_of_films_and_genres(spark):
     expected = np.array(sorted(tuple(r) for r in loess_band(points, "x", "y").collect()))
     found = trends[(trends.series == "item") & (trends.item_id == film)].sort_values("k")[["k", "x", "fit", "lo", "hi"]].to_numpy()
     assert found == pytest.approx(expected, rel=1e-8)
+
+
+def test_a_long_series_is_smoothed_in_little_memory():
+    import tracemalloc
+
+    import numpy as np
+
+    from ratingfx.operators.smooth import smooth_series
+
+    xs = np.arange(780.0)
+    tracemalloc.start()
+    smooth_series(xs, np.sin(xs), 0.75, 80, 1.96)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8_000_000
