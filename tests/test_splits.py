@@ -150,3 +150,12 @@ def test_coverage_lookup_without_broadcast_agrees(spark, monkeypatch):
     monkeypatch.setattr(splits, "counted_lookup", lambda *a, **k: real(*a, **{**k, "max_bytes": 0, "hot_share": 4}))
     got = sorted(tuple(r) for r in splits.holdout_restore(df, 0.1, 1).collect())
     assert got == want
+
+
+def test_coverage_report_reads_without_joining_the_sides(spark):
+    held = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (3, 12)], "user_id long, item_id long")
+    known = spark.createDataFrame([(1, 10), (2, 11), (2, 11)], "user_id long, item_id long")
+    report = splits.coverage_report(held, known, "test")
+    assert [tuple(r) for r in report.collect()] == [("test", 4, 3, 3, 1, 1, False)]
+    assert "LeftAnti" not in report._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in splits.coverage_report(held.limit(0), known, "test").collect()] == [("test", 0, 0, 0, 0, 0, True)]
