@@ -69,3 +69,14 @@ def test_numbers_do_not_depend_on_how_a_file_is_cut(spark, store, end):
             spark.conf.set(name, value)
     assert loaded == {(name, k): k for name, k, _ in expected if k % 11 and k % 5}
     assert bad == {(name, k) for name, k, _ in expected} - set(loaded)
+
+
+def test_valid_and_invalid_lines_are_written_without_sorting_them(spark, store):
+    folder = _local_folder(spark)
+    # A made-up delivery with one broken line.
+    with open(f"{folder}/r.dat", "w", encoding="utf-8") as fh:
+        fh.write("1::2::3.5::9\nnone\n1::3::4::9")
+    assert [r.line_no for r in load_rating_file(spark, folder, store, "a").orderBy("line_no").collect()] == [1, 3]
+    assert [tuple(r)[1:] for r in store.read("a/quarantine").collect()] == [(2, "none", "field_count")]
+    # Rows written to one folder for each status are sorted by it first.
+    assert not any("status=" in file for table in ("a/ratings", "a/quarantine") for file in store.read(table).inputFiles())
