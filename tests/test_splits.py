@@ -159,3 +159,29 @@ def test_coverage_report_reads_without_joining_the_sides(spark):
     assert [tuple(r) for r in report.collect()] == [("test", 4, 3, 3, 1, 1, False)]
     assert "LeftAnti" not in report._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r) for r in splits.coverage_report(held.limit(0), known, "test").collect()] == [("test", 0, 0, 0, 0, 0, True)]
+
+
+def test_labelling_a_stored_table_reads_it_once_and_writes_no_copy(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("id % 97 AS user_id", "id % 89 AS item_id", "1D + id % 5 AS rating", "id AS ts")
+    want = sorted(map(tuple, splits.holdout_restore(rows, 0.1, 1).collect()))
+    rows.withColumn("draw", splits.hash_start(1)).write.parquet(str(tmp_path / "rows"))
+    labelled = splits.holdout_restore(spark.read.parquet(str(tmp_path / "rows")), 0.1, 1, start="draw")
+    plan = labelled._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "SortMergeJoin" not in plan
+    assert f"{tmp_path}/rows" in plan
+    assert sorted(map(tuple, labelled.collect())) == want
+
+
+def test_films_lie_together_in_the_stored_splits(spark):
+    from ratingfx.plans import prepare
+    from ratingfx.plans.context import Workspace
+    from tests.conftest import data_dir
+
+    ws = Workspace(spark, data_dir("sf0.001"))
+    assert prepare.labelled_splits(ws).columns == ["user_id", "item_id", "rating", "ts", "title", "genres", "date", "week", "split"]
+    stored = ws.store.read("splits").where("split = 'train'")
+    assert "date" not in stored.columns
+    films = stored.select(F.input_file_name().alias("file"), "item_id").collect()
+    for file in {r["file"] for r in films}:
+        found = [r["item_id"] for r in films if r["file"] == file]
+        assert found == sorted(found)
